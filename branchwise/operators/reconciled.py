@@ -58,10 +58,10 @@ def allocate_discount(lines: DataFrame) -> DataFrame:
     """Add gross_revenue and line_discount to lines carrying their cart's discount."""
     gross = (F.col("quantity") * F.col("sales_price")).cast(MONEY)
     counted = F.coalesce(F.col("gross_revenue"), F.lit(0))
-    running = Window.partitionBy(*CART).orderBy("sales_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(*CART)
+    by_sale = Window.partitionBy(*CART).orderBy("sales_no")
+    running = by_sale.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Same partitioning and order as the running sum, so both share one sort.
+    whole = by_sale.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     with_gross = lines.withColumn("gross_revenue", gross)
     upto = F.sum(counted).over(running).cast(CART_MONEY)
     cart_gross = F.sum(counted).over(whole).cast(CART_MONEY)

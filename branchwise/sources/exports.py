@@ -95,13 +95,17 @@ def latest_versions(rows: DataFrame, table: str) -> DataFrame:
 
     Rows equal in branch, number and ``exported_at`` are copies, so a
     ``row_number`` over that order leaves exactly one row and the result does
-    not depend on arrival order.  Spark plans this with a map-side group limit,
-    so repeated exports are dropped before the shuffle.
+    not depend on arrival order.  The rows are hash-partitioned by key first:
+    re-exports of a number arrive in different files, so a map-side limit
+    would rarely drop anything and would cost a sort of every scan task; this
+    way the only sort runs after the shuffle, in parallel, and the key
+    partitioning is reused by the joins on (branch, number) that follow.
     """
     number = NUMBER_COLUMN[table]
     newest_first = Window.partitionBy("branch", number).orderBy(F.col("exported_at").desc())
     return (
-        rows.withColumn("_version", F.row_number().over(newest_first))
+        rows.repartition("branch", number)
+        .withColumn("_version", F.row_number().over(newest_first))
         .where(F.col("_version") == 1)
         .drop("_version")
     )
