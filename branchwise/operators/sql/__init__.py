@@ -23,6 +23,18 @@ _CURRENT_VIEWS = {
 _BODIES = {
     "sales_extract": "parity_sales_extract.sql",
     "fact_sales_reconciled": "reconciled_sales_fact.sql",
+    "cart_totals": "cart_totals.sql",
+    "running_average_cost": "running_average_cost.sql",
+    "stock_on_hand": "stock_on_hand.sql",
+    "foreign_key_check": "foreign_key_check.sql",
+    "column_domain_check": "column_domain_check.sql",
+    "calendar_spine": "calendar_spine.sql",
+}
+
+# (view, number column, dimension id, other columns) of the first-writer dimensions.
+_DIMENSIONS = {
+    "dim_commodity_sync": ("cur_commodities", "commodity_no", "commodity_id", "commodity_name, place_of_production"),
+    "dim_dealer_sync": ("cur_dealers", "dealer_no", "dealer_id", "first_name, last_name, phone"),
 }
 
 
@@ -35,8 +47,17 @@ def statement(job: str) -> str:
     prefix = _read("current_exports.sql")
     if job in _CURRENT_VIEWS:
         return prefix + "\n" + _read("current_tables.sql").replace("{current_view}", _CURRENT_VIEWS[job])
+    if job in _DIMENSIONS:
+        view, number, key, columns = _DIMENSIONS[job]
+        body = _read("first_writer_dimensions.sql")
+        for name, value in (("{table}", key), ("{view}", view), ("{number}", number), ("{id}", key), ("{columns}", columns)):
+            body = body.replace(name, value)
+        return prefix + "\n" + body
+    if job == "monthly_branch_kpis":
+        return _read("monthly_branch_kpis.sql").replace("{reconciled}", statement("fact_sales_reconciled"))
     return prefix + "\n" + _read(_BODIES[job])
 
 
 def statements() -> dict[str, str]:
-    return {job: statement(job) for job in [*_CURRENT_VIEWS, *_BODIES]}
+    jobs = [*_CURRENT_VIEWS, *_BODIES, *_DIMENSIONS, "monthly_branch_kpis"]
+    return {job: statement(job) for job in jobs}
