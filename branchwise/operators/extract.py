@@ -43,13 +43,17 @@ def lines_in_range(exports: Exports, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def annotated_lines(
-    exports: Exports, start: dt.date = config.LOAD_START, end: dt.date = config.LOAD_END
+    exports: Exports,
+    start: dt.date = config.LOAD_START,
+    end: dt.date = config.LOAD_END,
+    supply_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Lines in range with their as-of cost, supply count, kept flag, T and K."""
     lines = lines_in_range(exports, start, end)
     purchases = exports.current("purchases")
     cost = daily_cost(lines.where(F.col("commodity_no").isNotNull()), purchases)
-    supply_counts, _ = dealer_supply(purchases, exports.current("dealers"))
+    if supply_counts is None:
+        supply_counts, _ = dealer_supply(purchases, exports.current("dealers"))
     catalogue = (
         exports.current("commodities")
         .select(*COMMODITY, "commodity_name", F.lit(True).alias("listed"))
@@ -77,8 +81,8 @@ def sales_extract(
     exports: Exports, start: dt.date = config.LOAD_START, end: dt.date = config.LOAD_END
 ) -> DataFrame:
     """One row per kept line and distinct known dealer of its commodity."""
-    _, supply_dealers = dealer_supply(exports.current("purchases"), exports.current("dealers"))
-    kept = annotated_lines(exports, start, end).where("kept")
+    supply_counts, supply_dealers = dealer_supply(exports.current("purchases"), exports.current("dealers"))
+    kept = annotated_lines(exports, start, end, supply_counts).where("kept")
     total = _parity_total()
     share = F.try_divide(F.col("sales_price") * F.col("discount"), total)
     profit = F.col("sales_price") - share - F.col("avg_cost")
