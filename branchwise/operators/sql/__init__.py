@@ -29,6 +29,9 @@ _BODIES = {
     "foreign_key_check": "foreign_key_check.sql",
     "column_domain_check": "column_domain_check.sql",
     "calendar_spine": "calendar_spine.sql",
+    "sales_without_cost": "sales_without_cost.sql",
+    "single_source_commodities": "single_source_commodities.sql",
+    "basket_size_distribution": "basket_size_distribution.sql",
 }
 
 # (view, number column, dimension id, other columns) of the first-writer dimensions.
