@@ -42,16 +42,17 @@ def lines_in_range(exports: Exports, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def annotated_lines(
-    exports: Exports,
-    start: dt.date = config.LOAD_START,
-    end: dt.date = config.LOAD_END,
-    supply_counts: DataFrame | None = None,
+def commodity_days(
+    lines: DataFrame, exports: Exports, supply_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Lines in range with their as-of cost, supply count, kept flag, T and K."""
-    lines = lines_in_range(exports, start, end)
+    """Everything the parity rules need per (branch, commodity, sale day).
+
+    The as-of cost of each distinct day the commodity sold on, with its
+    catalogue name, whether it is listed and its supply count folded in.  This
+    table is bounded by commodities x sale days, so the per-commodity joins run
+    here and the sales-sized line table meets it in a single join.
+    """
     purchases = exports.current("purchases")
-    cost = daily_cost(lines.where(F.col("commodity_no").isNotNull()), purchases)
     if supply_counts is None:
         supply_counts, _ = dealer_supply(purchases, exports.current("dealers"))
     catalogue = (
@@ -59,7 +60,19 @@ def annotated_lines(
         .select(*COMMODITY, "commodity_name", F.lit(True).alias("listed"))
         .join(supply_counts, COMMODITY, "left")
     )
-    annotated = lines.join(cost, [*COMMODITY, "cart_date"], "left").join(catalogue, COMMODITY, "left")
+    cost = daily_cost(lines.where(F.col("commodity_no").isNotNull()), purchases)
+    return cost.join(catalogue, COMMODITY, "left")
+
+
+def annotated_lines(
+    exports: Exports,
+    start: dt.date = config.LOAD_START,
+    end: dt.date = config.LOAD_END,
+    supply_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Lines in range with their as-of cost, supply count, kept flag, T and K."""
+    lines = lines_in_range(exports, start, end)
+    annotated = lines.join(commodity_days(lines, exports, supply_counts), [*COMMODITY, "cart_date"], "left")
     kept = (
         F.coalesce(F.col("listed"), F.lit(False))
         & positive(F.col("supply_purchases"))

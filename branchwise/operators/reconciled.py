@@ -88,13 +88,15 @@ def reconciled_lines(
     cost = daily_cost(lines.where(F.col("commodity_no").isNotNull()), exports.current("purchases"))
     if commodity_ids is None:
         commodity_ids = commodity_name_resolution(exports, order)
-    ids = commodity_ids.select(*COMMODITY, "commodity_id")
+
+    # Commodity ids join the small per-(commodity, day) cost table, so the
+    # sales-sized lines meet the commodity side in one join.
+    per_day = cost.join(commodity_ids.select(*COMMODITY, "commodity_id"), COMMODITY, "left")
     allocated = allocate_discount(lines)
     net = (F.col("gross_revenue") - F.col("line_discount")).cast(MONEY)
     line_cost = (F.col("avg_cost") * F.col("quantity")).cast(MONEY)
     return (
-        allocated.join(cost, [*COMMODITY, "cart_date"], "left")
-        .join(ids, COMMODITY, "left")
+        allocated.join(per_day, [*COMMODITY, "cart_date"], "left")
         .join(data_branch_ids(exports).select("branch", "branch_id"), "branch", "left")
         .select(
             "branch",
