@@ -45,8 +45,21 @@ def _read(name: str) -> str:
     return (_HERE / name).read_text()
 
 
+# Reports over the reconciled lines, one statement each in ``reports/``.
+_REPORTS = sorted(path.stem for path in (_HERE / "reports").glob("*.sql"))
+
+
+def reconciled_lines_statement() -> str:
+    """The reconciled statement, also exposing each line's cart date, time and discount."""
+    return statement("fact_sales_reconciled").replace(
+        "SELECT c.branch, b.branch_id,", "SELECT c.cart_date, c.cart_time, c.discount, c.branch, b.branch_id,"
+    )
+
+
 def statement(job: str) -> str:
     """The full SQL statement for one job."""
+    if job in _REPORTS:
+        return _read(f"reports/{job}.sql").replace("{reconciled_lines}", reconciled_lines_statement())
     prefix = _read("current_exports.sql")
     if job in _CURRENT_VIEWS:
         return prefix + "\n" + _read("current_tables.sql").replace("{current_view}", _CURRENT_VIEWS[job])
@@ -62,5 +75,5 @@ def statement(job: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    jobs = [*_CURRENT_VIEWS, *_BODIES, *_DIMENSIONS, "monthly_branch_kpis"]
+    jobs = [*_CURRENT_VIEWS, *_BODIES, *_DIMENSIONS, "monthly_branch_kpis", *_REPORTS]
     return {job: statement(job) for job in jobs}
