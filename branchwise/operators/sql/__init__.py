@@ -48,6 +48,10 @@ def _read(name: str) -> str:
 # Reports over the reconciled lines, one statement each in ``reports/``.
 _REPORTS = sorted(path.stem for path in (_HERE / "reports").glob("*.sql"))
 
+# Jobs over the current export rows, one statement body each in ``exports/``;
+# ``stock_moves`` is a shared block, not a job.
+_EXPORT_JOBS = sorted(path.stem for path in (_HERE / "exports").glob("*.sql") if path.stem != "stock_moves")
+
 
 def reconciled_lines_statement() -> str:
     """The reconciled statement, also exposing each line's cart date, time and discount."""
@@ -61,6 +65,9 @@ def statement(job: str) -> str:
     if job in _REPORTS:
         return _read(f"reports/{job}.sql").replace("{reconciled_lines}", reconciled_lines_statement())
     prefix = _read("current_exports.sql")
+    if job in _EXPORT_JOBS:
+        body = _read(f"exports/{job}.sql").replace("{stock_moves}", _read("exports/stock_moves.sql"))
+        return prefix + "\n" + body
     if job in _CURRENT_VIEWS:
         return prefix + "\n" + _read("current_tables.sql").replace("{current_view}", _CURRENT_VIEWS[job])
     if job in _DIMENSIONS:
@@ -75,5 +82,5 @@ def statement(job: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    jobs = [*_CURRENT_VIEWS, *_BODIES, *_DIMENSIONS, "monthly_branch_kpis", *_REPORTS]
+    jobs = [*_CURRENT_VIEWS, *_BODIES, *_DIMENSIONS, "monthly_branch_kpis", *_REPORTS, *_EXPORT_JOBS]
     return {job: statement(job) for job in jobs}
