@@ -49,8 +49,8 @@ def _read(name: str) -> str:
 _REPORTS = sorted(path.stem for path in (_HERE / "reports").glob("*.sql"))
 
 # Jobs over the current export rows, one statement body each in ``exports/``;
-# ``stock_moves`` is a shared block, not a job.
-_EXPORT_JOBS = sorted(path.stem for path in (_HERE / "exports").glob("*.sql") if path.stem != "stock_moves")
+# ``stock_moves`` and ``name_keys`` are shared blocks, not jobs.
+_EXPORT_JOBS = sorted(path.stem for path in (_HERE / "exports").glob("*.sql") if path.stem not in ("stock_moves", "name_keys"))
 
 
 def reconciled_lines_statement() -> str:
@@ -66,7 +66,11 @@ def statement(job: str) -> str:
         return _read(f"reports/{job}.sql").replace("{reconciled_lines}", reconciled_lines_statement())
     prefix = _read("current_exports.sql")
     if job in _EXPORT_JOBS:
-        body = _read(f"exports/{job}.sql").replace("{stock_moves}", _read("exports/stock_moves.sql"))
+        body = (
+            _read(f"exports/{job}.sql")
+            .replace("{stock_moves}", _read("exports/stock_moves.sql"))
+            .replace("{name_keys}", _read("exports/name_keys.sql"))
+        )
         return prefix + "\n" + body
     if job in _CURRENT_VIEWS:
         return prefix + "\n" + _read("current_tables.sql").replace("{current_view}", _CURRENT_VIEWS[job])
@@ -81,6 +85,66 @@ def statement(job: str) -> str:
     return prefix + "\n" + _read(_BODIES[job])
 
 
+def _parity_reconciliation() -> str:
+    return (
+        _read("parity_reconciliation_body.sql")
+        .replace("{parity}", statement("sales_extract"))
+        .replace("{reconciled_lines}", reconciled_lines_statement())
+    )
+
+
+def _load_audit() -> str:
+    return (
+        _read("current_exports.sql")
+        + "\n"
+        + _read("exports/name_keys.sql")
+        + "\n"
+        + _read("load_audit_body.sql").replace("{parity_select}", statement("sales_extract"))
+    )
+
+
+def _star_query() -> str:
+    from branchwise.plans.star import REVENUE_BY_CITY_QUARTER_ORIGIN
+
+    views = {
+        "fact_sales_reconciled": statement("fact_sales_reconciled"),
+        "dim_branch": "SELECT branch_id, branch_name, city FROM branches",
+        "dim_commodity": statement("dim_commodity_sync"),
+        "dim_dealer": statement("dim_dealer_sync"),
+        "dim_date": "SELECT date_key, year, month, day, week, quarter FROM (" + statement("calendar_spine") + ")",
+    }
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in views.items())
+    return f"WITH {ctes}\n{REVENUE_BY_CITY_QUARTER_ORIGIN}"
+
+
+def _dim_date_sync() -> str:
+    return (
+        "SELECT CAST(strftime(load_date, '%Y%m%d') AS INTEGER) AS date_key, CAST(year(load_date) AS INTEGER) AS year,\n"
+        "       CAST(month(load_date) AS INTEGER) AS month, CAST(day(load_date) AS INTEGER) AS day,\n"
+        "       CAST(weekofyear(load_date) AS INTEGER) AS week, CAST(quarter(load_date) AS INTEGER) AS quarter\n"
+        f"FROM ({_load_audit()}) audit WHERE status = 'loaded' GROUP BY load_date"
+    )
+
+
+_COMPOSED = {
+    "dim_branch_seed": lambda: "SELECT branch_id, branch_name, city FROM branches",
+    "dim_date_sync": _dim_date_sync,
+    "parity_reconciliation": _parity_reconciliation,
+    "load_audit": _load_audit,
+    "star_query": _star_query,
+}
+
+
+def composed(job: str) -> str:
+    """Statements assembled from several others."""
+    if job == "reconciled_incremental_load":
+        return statement("fact_sales_reconciled")
+    return _COMPOSED[job]()
+
+
 def statements() -> dict[str, str]:
     jobs = [*_CURRENT_VIEWS, *_BODIES, *_DIMENSIONS, "monthly_branch_kpis", *_REPORTS, *_EXPORT_JOBS]
-    return {job: statement(job) for job in jobs}
+    found = {job: statement(job) for job in jobs}
+    for job in [*_COMPOSED, "reconciled_incremental_load"]:
+        found[job] = composed(job)
+    return found
