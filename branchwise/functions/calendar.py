@@ -23,6 +23,11 @@ def date_key(day: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def date_text(day: Column | str) -> Column:
+    """The text YYYY-MM-DD of a date."""
+    return F.date_format(_col(day), "yyyy-MM-dd")
+
+
 def iso_weekday(day: Column | str) -> Column:
     """1 = Monday .. 7 = Sunday."""
     return (F.weekday(_col(day)) + 1).cast("int")

@@ -154,3 +154,25 @@ def test_frequent_pairs_match_brute_force(spark):
     want = {k: v for k, v in counts.items() if v >= 2 and v / n >= 0.005}
     got = baskets.frequent_item_pairs(exports_of(spark, rows), start, end).collect()
     assert {(r.item_a, r.item_b): r.carts for r in got} == want
+
+
+def test_branch_union_tags_and_stacks(spark):
+    from branchwise.sources.branches import union_branches
+
+    # Made-up rows of two branches that reuse the same cart number.
+    north = spark.createDataFrame([(1, dt.date(2025, 1, 1), None, None, "x", EXPORTED)], SCHEMAS["carts"])
+    south = spark.createDataFrame([(1, dt.date(2025, 1, 2), None, None, "y", EXPORTED)], SCHEMAS["carts"])
+    stacked = union_branches({"North": north, "South": south}, "carts").collect()
+    assert sorted((r.branch, r.cart_no, r.cart_date) for r in stacked) == [
+        ("North", 1, dt.date(2025, 1, 1)),
+        ("South", 1, dt.date(2025, 1, 2)),
+    ]
+
+
+def test_calendar_functions(spark):
+    from branchwise.functions.calendar import calendar_columns, date_text, iso_weekday, iso_year
+
+    row = spark.createDataFrame([(dt.date(2024, 12, 30),)], "d date").select(
+        *calendar_columns("d"), date_text("d").alias("text"), iso_weekday("d").alias("wd"), iso_year("d").alias("iy")
+    ).first()
+    assert tuple(row) == (20241230, 2024, 12, 30, 1, 4, "2024-12-30", 1, 2025)
