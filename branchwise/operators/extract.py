@@ -15,8 +15,8 @@ For a cart dated d with discount D and a line selling commodity c:
 
 The legacy job produced this by joining every line to every other line of its
 cart and to every purchase of its commodity, then de-duplicating.  Here T and
-K come from one window per cart and n(c) from a pre-aggregated supply table,
-so no fan-out beyond the final one row per dealer is ever materialised.
+K are window sums per cart and n(c) comes from a pre-aggregated supply
+table, so no fan-out beyond the final one row per dealer is ever materialised.
 """
 
 from __future__ import annotations
@@ -78,6 +78,8 @@ def annotated_lines(
         & positive(F.col("supply_purchases"))
         & positive(F.col("purchases_to_date"))
     )
+    # Carts are bounded (about a hundred and twenty lines at most), so T and K
+    # are window sums per cart.
     whole_cart = Window.partitionBy(*CART)
     return annotated.withColumn("kept", kept).select(
         "*",

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from branchwise import config
 from branchwise.functions.calendar import month_start
 from branchwise.functions.names import name_key
+from branchwise.functions.scans import number_block, previous_value
 from branchwise.operators.costing import COMMODITY, cost_steps
 from branchwise.operators.extract import lines_in_range
 from branchwise.sources.exports import Exports
@@ -45,8 +46,9 @@ def dealer_performance(exports: Exports) -> DataFrame:
         F.max("purchase_date").alias("last_purchase"),
     )
     known = exports.current("dealers").select("branch", "dealer_no", F.lit(True).alias("_known"))
-    branch_total = F.sum("spend").over(Window.partitionBy("branch"))
-    return per_dealer.join(known, ["branch", "dealer_no"], "left").select(
+    branch_totals = per_dealer.groupBy("branch").agg(F.sum("spend").alias("_branch_spend"))
+    branch_total = F.col("_branch_spend")
+    return per_dealer.join(known, ["branch", "dealer_no"], "left").join(branch_totals, "branch").select(
         "branch",
         "dealer_no",
         "purchases",
@@ -162,15 +164,15 @@ def dated_lines(exports: Exports) -> DataFrame:
 def price_change_history(exports: Exports) -> DataFrame:
     """Every change of a commodity's selling price, in (cart_date, cart_no, sales_no) order.
 
-    The previous line is found inside the same day by a window over (branch,
-    commodity, day); the first line of a day compares with the last price of
-    the commodity's previous selling day, found by a window over day rows.
+    The previous line is found inside the same day by a blocked scan over
+    (branch, commodity, day); the first line of a day compares with the last
+    price of the commodity's previous selling day, found by a window over day
+    rows.
     """
     lines = dated_lines(exports).where(F.col("commodity_no").isNotNull() & F.col("sales_price").isNotNull())
     day = [*COMMODITY, "cart_date"]
-    in_day = lines.withColumn(
-        "_prev_in_day",
-        F.lag("sales_price").over(Window.partitionBy(*day).orderBy("cart_no", "sales_no")),
+    in_day = previous_value(
+        lines, day, number_block("cart_no"), ["cart_no", "sales_no"], "sales_price", "_prev_in_day"
     )
     day_last = lines.groupBy(*day).agg(F.max_by("sales_price", F.struct("cart_no", "sales_no")).alias("_last"))
     previous_day = day_last.select(

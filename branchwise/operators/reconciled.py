@@ -11,8 +11,9 @@ Unlike the parity fact, every measure here can be summed:
   purchase), line_cost = unit_cost * quantity, line_profit = net - line_cost;
 * dealer_id is the supplier of the latest purchase on or before the sale day.
 
-All per-cart work is one window over (branch, cart_no); a cart holds at most a
-few hundred lines, so no window partition grows with the data.
+Per-cart work is one window over (branch, cart_no); the exports promise
+carts of at most about a hundred and twenty lines, so no window partition
+grows with the data.
 """
 
 from __future__ import annotations
@@ -55,12 +56,16 @@ COLUMNS = [
 
 
 def allocate_discount(lines: DataFrame) -> DataFrame:
-    """Add gross_revenue and line_discount to lines carrying their cart's discount."""
+    """Add gross_revenue and line_discount to lines carrying their cart's discount.
+
+    A cart holds a bounded number of lines (the exports promise at most about
+    a hundred and twenty), so the running gross is a window per cart; the
+    cart total shares the same partitioning and order, hence one sort.
+    """
     gross = (F.col("quantity") * F.col("sales_price")).cast(MONEY)
     counted = F.coalesce(F.col("gross_revenue"), F.lit(0))
     by_sale = Window.partitionBy(*CART).orderBy("sales_no")
     running = by_sale.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Same partitioning and order as the running sum, so both share one sort.
     whole = by_sale.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     with_gross = lines.withColumn("gross_revenue", gross)
     upto = F.sum(counted).over(running).cast(CART_MONEY)

@@ -18,6 +18,7 @@ from branchwise import config
 from branchwise.functions.calendar import iso_weekday, iso_year, month_index, month_start, week_start
 from branchwise.functions.money import margin
 from branchwise.functions.names import name_key
+from branchwise.functions.scans import running_total
 
 TOTAL = T.DecimalType(28, 2)
 
@@ -317,18 +318,31 @@ def rolling_revenue(
 
 
 def commodity_abc_classification(lines: DataFrame) -> DataFrame:
-    """Pareto classes per branch: A makes the first 80% of net revenue, B the next 15%."""
+    """Pareto classes per branch: A makes the first 80% of net revenue, B the next 15%.
+
+    The running revenue share is a distributed prefix sum: commodities are
+    range-partitioned in ranking order, each range partition is a block, and
+    block offsets come from a window over the (few) block totals, so no task
+    holds a whole branch's catalogue.
+    """
     per_item = (
         lines.where(F.col("source_commodity_no").isNotNull())
         .groupBy("branch", F.col("source_commodity_no").alias("commodity_no"))
         .agg(_net())
     )
-    ordered = Window.partitionBy("branch").orderBy(F.col("net_revenue").desc(), F.col("commodity_no"))
-    before = F.coalesce(
-        F.sum("net_revenue").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    ranking = [F.col("net_revenue").desc_nulls_last(), F.col("commodity_no")]
+    # Each row's range partition is its block; the assignment is stored once
+    # (a reliable checkpoint) so every use of it sees the same blocks.
+    ranged = (
+        per_item.repartitionByRange(F.col("branch"), *ranking)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
+    )
+    scanned = running_total(ranged, ["branch"], F.col("_range"), ranking, F.col("net_revenue"), "_through")
+    totals = per_item.groupBy("branch").agg(F.sum("net_revenue").alias("_total"))
+    with_totals = scanned.join(totals, "branch").withColumn(
+        "_before", F.col("_through") - F.coalesce(F.col("net_revenue"), F.lit(0))
     )
-    total = F.sum("net_revenue").over(Window.partitionBy("branch"))
-    with_totals = per_item.select("*", before.alias("_before"), total.alias("_total"))
     before_share = F.col("_before").cast("double") / F.col("_total").cast("double")
     positive_total = F.col("_total") > 0
     return with_totals.select(

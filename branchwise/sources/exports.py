@@ -94,18 +94,19 @@ def latest_versions(rows: DataFrame, table: str) -> DataFrame:
     """Keep the newest export of every (branch, number).
 
     Rows equal in branch, number and ``exported_at`` are copies, so a
-    ``row_number`` over that order leaves exactly one row and the result does
-    not depend on arrival order.  The rows are hash-partitioned by key first:
-    re-exports of a number arrive in different files, so a map-side limit
-    would rarely drop anything and would cost a sort of every scan task; this
-    way the only sort runs after the shuffle, in parallel, and the key
-    partitioning is reused by the joins on (branch, number) that follow.
+    newest-first ``row_number`` leaves exactly one row and the result does not
+    depend on arrival order.  Spark plans the ``row_number = 1`` filter as a
+    group limit in two steps: every scan task first keeps only its newest row
+    per key, then the single shuffle by (branch, number) brings at most one
+    row per key and task together.  A number copied or re-exported very many
+    times is therefore reduced before it is shuffled; columns a job does not
+    use are pruned from the scan; and the output stays partitioned by
+    (branch, number) for the joins that follow.
     """
     number = NUMBER_COLUMN[table]
     newest_first = Window.partitionBy("branch", number).orderBy(F.col("exported_at").desc())
     return (
-        rows.repartition("branch", number)
-        .withColumn("_version", F.row_number().over(newest_first))
+        rows.withColumn("_version", F.row_number().over(newest_first))
         .where(F.col("_version") == 1)
         .drop("_version")
     )
