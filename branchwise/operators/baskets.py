@@ -1,9 +1,11 @@
 """Basket analyses over current carts and lines of the load range.
 
 Pair mining is Apriori-style: only commodities that are themselves frequent
-enough can be part of a frequent pair, so baskets are first reduced to those
-items and pairs are formed inside each cart (a cart holds a bounded number of
-lines) before counting.
+enough can be part of a frequent pair, so baskets are first reduced to their
+distinct frequent items and pairs are formed inside each cart before
+counting.  A branch has at most (average basket size / minimum support)
+frequent items, so the pairs of any cart, however large, are bounded by the
+square of that number rather than by the cart's size.
 """
 
 from __future__ import annotations
