@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def to_decimal(value: Column, precision: int, scale: int) -> Column:
-    """Round half away from zero to ``scale`` places (raises on overflow)."""
-    return value.cast(T.DecimalType(precision, scale))
-
-
 def try_decimal(value: Column, precision: int, scale: int) -> Column:
     """Round to ``scale`` places; NULL when the value does not fit."""
     return value.try_cast(T.DecimalType(precision, scale))
@@ -27,11 +22,6 @@ def overflows(value: Column, precision: int, scale: int) -> Column:
     return value.isNotNull() & try_decimal(value, precision, scale).isNull()
 
 
-def sum_or_zero(value: Column) -> Column:
-    """Sum that is 0 rather than NULL over no non-NULL values."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def margin(profit: Column, net_revenue: Column) -> Column:
     """Aggregate margin: profit over the net revenue of costed lines only.
 
