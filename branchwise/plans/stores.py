@@ -138,8 +138,10 @@ def write_reconciled(
 ) -> DataFrame:
     """Store the reconciled fact partitioned by day (days of the range are replaced)."""
     fact = reconciled.fact_sales_reconciled(Exports.load(spark, source_dir), start, end, order)
+    # One or two days per write task (see ``warehouse.write_days``).
     (
-        fact.write.mode("overwrite")
+        fact.repartitionByRange("date_key", "branch", "sales_no")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date_key")
         .parquet(f"{target_dir.rstrip('/')}/fact_sales_reconciled")
