@@ -42,8 +42,26 @@ def lines_in_range(exports: Exports, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
+def sale_day_keys(exports: Exports, start: dt.date, end: dt.date) -> DataFrame:
+    """(branch, commodity_no, cart_date) of every commodity sold on a day in range.
+
+    Taken from the distinct (branch, cart, commodity) pairs of all line
+    exports, a grouped aggregate combined map-side, joined to the current
+    carts: a superset of the keys the current lines need, found without
+    re-deriving the current lines.
+    """
+    carts = exports.current("carts").where(F.col("cart_date").between(F.lit(start), F.lit(end)))
+    pairs = (
+        exports.raw("cart_lines")
+        .where(F.col("commodity_no").isNotNull())
+        .select(*CART, "commodity_no")
+        .distinct()
+    )
+    return pairs.join(carts.select(*CART, "cart_date"), CART).select(*COMMODITY, "cart_date").distinct()
+
+
 def commodity_days(
-    lines: DataFrame, exports: Exports, supply_counts: DataFrame | None = None
+    keys: DataFrame, exports: Exports, supply_counts: DataFrame | None = None
 ) -> DataFrame:
     """Everything the parity rules need per (branch, commodity, sale day).
 
@@ -60,7 +78,7 @@ def commodity_days(
         .select(*COMMODITY, "commodity_name", F.lit(True).alias("listed"))
         .join(supply_counts, COMMODITY, "left")
     )
-    cost = daily_cost(lines.where(F.col("commodity_no").isNotNull()), purchases)
+    cost = daily_cost(keys, purchases)
     return cost.join(catalogue, COMMODITY, "left")
 
 
@@ -72,7 +90,8 @@ def annotated_lines(
 ) -> DataFrame:
     """Lines in range with their as-of cost, supply count, kept flag, T and K."""
     lines = lines_in_range(exports, start, end)
-    annotated = lines.join(commodity_days(lines, exports, supply_counts), [*COMMODITY, "cart_date"], "left")
+    per_day = commodity_days(sale_day_keys(exports, start, end), exports, supply_counts)
+    annotated = lines.join(per_day, [*COMMODITY, "cart_date"], "left")
     kept = (
         F.coalesce(F.col("listed"), F.lit(False))
         & positive(F.col("supply_purchases"))
@@ -175,7 +194,7 @@ def sales_without_cost(
     """Lines whose commodity had no purchase on or before the sale day."""
     lines = lines_in_range(exports, start, end).where(F.col("commodity_no").isNotNull())
     purchases = exports.current("purchases")
-    cost = daily_cost(lines, purchases)
+    cost = daily_cost(sale_day_keys(exports, start, end), purchases)
     first_bought = (
         purchases.where(F.col("commodity_no").isNotNull())
         .groupBy(*COMMODITY)

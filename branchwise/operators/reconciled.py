@@ -29,7 +29,7 @@ from branchwise import config
 from branchwise.functions.calendar import date_key
 from branchwise.operators.costing import COMMODITY, daily_cost
 from branchwise.operators.dimensions import commodity_name_resolution, data_branch_ids
-from branchwise.operators.extract import CART, lines_in_range
+from branchwise.operators.extract import CART, lines_in_range, sale_day_keys
 from branchwise.sources.exports import Exports
 
 MONEY = T.DecimalType(18, 2)
@@ -90,7 +90,7 @@ def reconciled_lines(
     commodity_ids: DataFrame | None = None,
 ) -> DataFrame:
     lines = lines_in_range(exports, start, end)
-    cost = daily_cost(lines.where(F.col("commodity_no").isNotNull()), exports.current("purchases"))
+    cost = daily_cost(sale_day_keys(exports, start, end), exports.current("purchases"))
     if commodity_ids is None:
         commodity_ids = commodity_name_resolution(exports, order)
 
