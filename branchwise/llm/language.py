@@ -82,7 +82,7 @@ class LanguageModel:
     floor: float
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        return unit(np.log1p(counts) * self.weights).astype(np.float32)
+        return unit(np.log1p(counts, dtype=np.float32) * self.weights)
 
     def nearest(self, texts: list[str | None]) -> list[tuple[str, float, bool]]:
         """Language, cosine and whether the text is accepted."""
@@ -99,7 +99,7 @@ class LanguageModel:
         return results
 
 
-def train(examples: DataFrame, most_rows: int = 4000) -> LanguageModel:
+def train(examples: DataFrame, most_rows: int = 1600) -> LanguageModel:
     """Fit the centroids to examples (text, lang).
 
     ``most_rows`` bounds the texts used, spread evenly over the languages; they
@@ -123,7 +123,7 @@ def train(examples: DataFrame, most_rows: int = 4000) -> LanguageModel:
     if not found:
         return LanguageModel(np.ones(1 << DIMENSION_BITS), np.empty((0, 1 << DIMENSION_BITS)), [], 0.0)
     counts = np.array([c for _, c in found])
-    model = LanguageModel(np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1, np.empty(0), [], 0.0)
+    model = LanguageModel(np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1, np.empty(0), [], 0.0)
     vectors = model.vectors(counts)
     labels = np.array([lang for lang, _ in found])
     centroids = {lang: clustered(vectors[labels == lang], CENTROIDS) for lang in np.unique(labels).tolist()}

@@ -30,8 +30,12 @@ from sentencepiece import SentencePieceProcessor
 from branchwise.session import stored
 
 SPACE = "▁"
+#: Latin letters; in the models used here nothing but a letter follows a letter within a piece.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+OTHERS = f"[^{SPACE}\n{LETTERS}]"
 #: No piece reaches from one unit into the next.
-UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+UNITS = re.compile(f"{SPACE}*{OTHERS}*[{LETTERS}]+|{SPACE}*{OTHERS}+|{SPACE}+|\n")
+CROSSING = re.compile(f"[^{SPACE}]{SPACE}|[{LETTERS}][^{LETTERS}]|\n")
 #: Documents of more characters are cut into chunks of that size.
 CHUNK_CHARS = 1 << 16
 REMEMBERED_UNITS = 150_000
@@ -54,14 +58,18 @@ class Encoder(dict):
         self.byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(map(processor.is_byte, self.byte_ids)):
             raise ValueError("the model must have a piece for each byte")
-        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.ids):
-            raise ValueError("the model must have no piece with a line feed or with a space after other characters")
+        if any(map(CROSSING.search, self.ids)):
+            raise ValueError("the model must have no piece with a line feed, a space inside or a letter before another character")
+        self.prefixes = {piece[:size]: False for piece in self.ids for size in range(1, len(piece))} | dict.fromkeys(self.ids, True)
         self.longest = max(map(len, self.ids))
-        self.surfaces = [b""] * len(everything)
+        surfaces = [b""] * len(everything)
         for piece, i in self.ids.items():
-            self.surfaces[i] = piece.replace(SPACE, " ").encode()
+            surfaces[i] = piece.replace(SPACE, " ").encode()
         for byte, i in enumerate(self.byte_ids):
-            self.surfaces[i] = bytes([byte])
+            surfaces[i] = bytes([byte])
+        self.surface = np.frombuffer(b"".join(surfaces), np.uint8)
+        self.sizes = np.array([len(surface) for surface in surfaces])
+        self.begins = np.cumsum(self.sizes) - self.sizes
         self.apart = lru_cache(REMEMBERED_PAIRS)(self.apart)
         self.older: dict[str, bytes] = {}
 
@@ -86,18 +94,18 @@ class Encoder(dict):
 
     def best_path(self, unit: str) -> list[str]:
         """The unit's pieces: at each place at most one piece can end a possible path."""
-        ids, apart, longest = self.ids, self.apart, self.longest
-        last: list[str | None] = [""]
-        for end in range(1, len(unit) + 1):
-            found = None
-            for start in range(end - longest if end > longest else 0, end):
-                before = last[start]
-                if before is not None:
-                    piece = unit[start:end]
-                    if (piece in ids or start == end - 1) and (not before or apart(before, piece)):
-                        found = piece
-                        break
-            last.append(found)
+        prefixes, apart, size = self.prefixes, self.apart, len(unit)
+        last: list[str | None] = ["", *[None] * size]
+        for start, before in enumerate(last):
+            if before is None:
+                continue
+            for end in range(start + 1, size + 1):
+                piece = unit[start:end]
+                known = prefixes.get(piece)
+                if (known or end == start + 1) and last[end] is None and (not before or apart(before, piece)):
+                    last[end] = piece
+                if known is None:
+                    break
         path, end = [], len(unit)
         while end:
             path.append(last[end])
@@ -122,8 +130,19 @@ class Encoder(dict):
         """The ids of a text whose spaces are marked, as int32 bytes."""
         return b"".join(map(self.__getitem__, UNITS.findall(text)))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray, first: np.ndarray) -> pa.Array:
+        """The texts of lists of ids; ``first`` marks lists that start with the space put before a text."""
+        bounds = ids.offsets.to_numpy()
+        values = ids.values.to_numpy()[bounds[0] : bounds[-1]]
+        bounds = bounds - bounds[0]
+        begins, sizes = self.begins[values], self.sizes[values]
+        leading = bounds[:-1][first & (np.diff(bounds) > 0)]
+        begins[leading] += 1
+        sizes[leading] -= 1
+        ends = np.cumsum(sizes)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)
+        offsets = np.concatenate([[0], ends])[bounds]
+        return pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets), pa.py_buffer(self.surface[places])).cast(pa.string())
 
     def border_pieces(self, before: str, after: str) -> list[Border]:
         """Every piece that ends at a border or lies across it; at the start of a text there is none but the start."""
@@ -271,8 +290,7 @@ def decoded(tokens: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
         for batch in batches:
-            parts, texts = batch.column("part").to_pylist(), [own.decode(ids) for ids in batch.column("ids").to_pylist()]
-            texts = [text[1:] if part == 0 else text for part, text in zip(parts, texts, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            texts = own.decode(batch.column("ids"), batch.column("part").to_numpy() == 0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     return tokens.select("doc_id", "part", "ids").mapInArrow(decode, "doc_id long, part int, ids array<int>, text string")
