@@ -13,7 +13,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.llm import decontamination, exact_duplicates, language, near_duplicates, sentencepiece
+from branchwise.llm import (
+    decontamination,
+    exact_duplicates,
+    language,
+    licenses,
+    near_duplicates,
+    passages,
+    personal_data,
+    secrets,
+    sentencepiece,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -30,27 +41,56 @@ def piece_model(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
 
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every license notice in every document."""
+    return licenses.license_notices(table(spark, source_dir, "documents"))
+
+
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     return decontamination.contaminated(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from two of three folds of the labelled documents."""
+    documents, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    scores = toxicity.scored(documents, toxicity.train(documents, labels.where(~in_fold(3, 1))))
+    return scores.select("doc_id", in_fold(3, 1).alias("held_out"), "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document the newest one with the same text; the newer half of the ids is matched against the older."""
     return exact_duplicates.exact_duplicates(*exact_duplicates.halves(table(spark, source_dir, "documents")))
 
 
+def shared_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document has as well."""
+    return passages.repeated_passages(table(spark, source_dir, "documents"))
+
+
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document the group of documents that share at least 85 % of their five-word shingles."""
     return near_duplicates.near_duplicates(table(spark, source_dir, "documents"))
 
 
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The personal data in every document; the field is trained on a sample of the same documents."""
+    documents = table(spark, source_dir, "documents")
+    return personal_data.personal_data(documents, personal_data.train(documents))
+
+
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's piece ids, and the text that they decode to."""
     model = piece_model()
     return sentencepiece.decoded(sentencepiece.encoded(table(spark, source_dir, "documents"), model), model)
 
 
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The secrets in every document; the character models are trained on a sample of the same documents."""
+    documents = table(spark, source_dir, "documents")
+    return secrets.secrets(documents, secrets.train(secrets.labelled_words(documents)))
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's language, learned from four of five folds of the labelled documents."""
     documents = table(spark, source_dir, "documents").withColumn("held_out", in_fold(5, 0))

@@ -9,7 +9,7 @@ reported as well.
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,31 +19,115 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 #: Words that the models judge.
-WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
+WORD = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+ORDINARY = r"[A-Za-z_]{8,}"
 SHORTEST_VALUE = 6
-KINDS = ("assign", "access", "hex", "random")
+BASE_KINDS = ("assign", "access", "hex")
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
-SYMBOLS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+#: The characters of a word lie between these codes, and the models hold a value for each pair.
+LOWEST, CODES = ord("+"), ord("z") - ord("+") + 1
 #: Mean log-likelihood ratio per character pair from which a word counts as random.
 LEAST_RATIO = 0.7
 
 
-def matches(text: Column, pattern: str, kind: str, value: Column | None = None) -> Column:
-    """Spans (start, end, kind, text) of all leftmost matches, in code points.
+def matches(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
+    """Spans of all leftmost matches in code points, with the text of one group.
 
-    The text between the matches and the matches themselves alternate, so
-    their lengths add up to the matches' places.  ``value`` optionally gives
-    the part of each match that is to be judged.
+    The gaps between the matches and the matches themselves alternate, so
+    their lengths add up to the places of the matches.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    steps = F.arrays_zip(found.alias("match"), F.slice(gaps, 1, F.size(found)).alias("gap"), (value if value is not None else found).alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string,text:string>>").alias("spans"))
-
-    def step(state: Column, item: Column) -> Column:
-        start = state["at"] + F.length(item["gap"])
-        end = start + F.length(item["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), item["value"].alias("text"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    return F.when(F.size(found) > 0, F.aggregate(steps, empty, step, lambda state: state["spans"])).otherwise(empty["spans"])
+    parts = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+        F.split(text, pattern, -1).alias("gap"),
+    )
+    rank = F.lit((*BASE_KINDS, kind).index(kind))
+
+    def step(state: Column, part: Column) -> Column:
+        start = state["at"] + F.length(part["gap"])
+        end = start + F.length(part["found"])
+        span = F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(SPANS).alias("spans"))
+
+    nothing = F.array().cast(SPANS)
+    walked = F.aggregate(F.filter(parts, lambda part: part["found"].isNotNull()), F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step)
+    return F.when(text.rlike(pattern), walked["spans"]).otherwise(nothing)
+
+
+def pairs(word: Column) -> Column:
+    """The number of each pair of neighbouring characters, counted from 1."""
+    codes = F.transform(F.split(word, ""), lambda c: F.ascii(c) - LOWEST)
+    return F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes)), lambda a, b: a * CODES + b + 1)
+
+
+def train(samples: DataFrame) -> list[float]:
+    """For each character pair, how much likelier it is in secrets than in ordinary words (log ratio).
+
+    ``samples`` has a word and whether it is a secret.  Both Markov models
+    count each pair once more than it occurs, so unseen pairs stay possible
+    and a table without samples gives models that find nothing.
+    """
+    counts = samples.select("secret", F.explode(pairs(F.col("word"))).alias("pair")).groupBy("secret", "pair").count()
+    seen = {(secret, pair): count for secret, pair, count in counts.collect()}
+    ratios = []
+    for first in range(CODES):
+        row = range(first * CODES + 1, (first + 1) * CODES + 1)
+        total = {secret: sum(seen.get((secret, pair), 0) for pair in row) + CODES for secret in (True, False)}
+        for pair in row:
+            likely = {secret: (seen.get((secret, pair), 0) + 1) / total[secret] for secret in (True, False)}
+            ratios.append(math.log(likely[True] / likely[False]))
+    return ratios
+
+
+def randomness(word: Column, ratios: list[float]) -> Column:
+    """The mean log-likelihood ratio of a word's character pairs."""
+    model = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in ratios)), ",").cast("array<double>")
+    total = F.aggregate(pairs(word), F.lit(0.0), lambda sum_, pair: sum_ + F.element_at(model, pair))
+    return total / (F.length(word) - 1)
+
+
+def base_spans(text: Column) -> Column:
+    """Secrets of fixed forms; matches whose value is too short are dropped."""
+    assigned = F.filter(matches(text, ASSIGN, "assign", 1), lambda span: F.length(span["value"]) >= SHORTEST_VALUE)
+    return F.array_sort(F.concat(assigned, matches(text, ACCESS, "access"), matches(text, HEX, "hex")))
+
+
+def labelled_words(documents: DataFrame, most_rows: int = 20_000) -> DataFrame:
+    """Words with whether they are secrets, from about ``most_rows`` documents drawn by a hash of their text.
+
+    The values of fixed forms are the secrets; words of letters are ordinary.
+    """
+    share = most_rows / max(documents.count(), 1)
+    drawn = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).select("text", base_spans(F.col("text")).alias("spans"))
+    secret = drawn.select(F.explode("spans.value").alias("word"), F.lit(True).alias("secret"))
+    ordinary = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("word"), F.lit(False).alias("secret"))
+    return secret.where(~F.col("word").rlike(r"[^A-Za-z0-9+/_.=-]")).union(ordinary)
+
+
+def written(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
+    """Count and place the secrets in every document.
+
+    Returns doc_id, the number of secrets of each fixed form (n_assign,
+    n_access, n_hex), the SHA-256 digest of their spans, and all spans: those
+    and the ``random`` words outside them.  Places are code points, the end is
+    exclusive, and spans are ordered by start.
+
+    A missing or empty text has no spans.  Repeated rows get equal results and
+    other columns are ignored.
+    """
+    text = F.coalesce("text", F.lit(""))
+    found = documents.select("doc_id", base_spans(text).alias("base"), matches(text, WORD, "random").alias("words"))
+
+    def stands_out(word: Column) -> Column:
+        apart = ~F.exists("base", lambda span: (span["start"] < word["end"]) & (word["start"] < span["end"]))
+        return apart & word["value"].rlike("[A-Za-z]") & (randomness(word["value"], ratios) >= LEAST_RATIO)
+
+    spans = F.array_sort(F.concat("base", F.filter("words", stands_out)))
+    counts = [F.size(F.filter("base.kind", lambda found: found == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(spans).alias("spans"))
