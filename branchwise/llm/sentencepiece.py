@@ -256,7 +256,8 @@ def giant_documents(documents: DataFrame, model: bytes, chunk_chars: int) -> Dat
     weights = [("row", pa.int64()), ("part", pa.int32()), ("exits", pa.int32()), ("matrix", pa.binary())]
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     chunks = stored(numbered.mapInArrow(cut, "row long, doc_id long, part int, before string, chunk string, after string"), "chunks")
-    dealt = chunks.repartition("row", "part")
+    # A chunk costs far more work than its size tells, so the number of tasks is set.
+    dealt = chunks.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row", "part")
     borders = (
         dealt.mapInArrow(transfers, "row long, part int, exits int, matrix binary")
         .groupBy("row")
