@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from branchwise.functions.money import rounded_ratio
+
 COMMODITY = ["branch", "commodity_no"]
 
 
@@ -57,7 +59,7 @@ def cost_steps(purchases: DataFrame) -> DataFrame:
         "purchase_date",
         F.sum("day_purchases").over(to_date).alias("purchases_to_date"),
         priced.alias("priced_to_date"),
-        F.try_divide(price_total, priced).cast(T.DecimalType(14, 6)).alias("avg_cost"),
+        rounded_ratio(price_total.cast(T.DecimalType(24, 2)), priced.cast(T.DecimalType(12, 0)), 14, 6).alias("avg_cost"),
         "last_dealer_no",
     )
 

@@ -45,19 +45,3 @@ def versions(rows: DataFrame, table: str) -> DataFrame:
 def history(exports: Exports, table: str) -> DataFrame:
     return versions(exports.raw(table), table)
 
-
-def merge_history(stored: DataFrame | None, batch: DataFrame, table: str) -> DataFrame:
-    """Merge new export rows into a stored history, closing superseded versions.
-
-    Each stored version is replayed as one export at its ``valid_from``, so
-    re-collapsing stored versions with the new rows gives the same history as
-    collapsing all exports at once, whatever order batches arrive in.
-    """
-    number = NUMBER_COLUMN[table]
-    fields = TRACKED[table]
-    new_rows = batch.select("branch", number, "exported_at", *fields)
-    if stored is not None:
-        new_rows = stored.select("branch", number, F.col("valid_from").alias("exported_at"), *fields).unionByName(
-            new_rows
-        )
-    return versions(new_rows, table)

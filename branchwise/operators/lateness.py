@@ -17,17 +17,17 @@ from branchwise import config
 from branchwise.sources.exports import Exports
 
 
-def day_end(day: Column) -> Column:
-    """Midnight UTC at the end of a calendar day, as a timestamp."""
-    return F.to_utc_timestamp(F.date_add(day, 1).cast("timestamp"), "UTC")
+HOUR = 3_600_000_000
+DAY = 24 * HOUR
 
 
-def delay_seconds(exported_at: Column, day: Column) -> Column:
-    return F.unix_timestamp(exported_at) - F.unix_timestamp(day_end(day))
+def delay_micros(exported_at: Column, day: Column) -> Column:
+    """Microseconds from midnight UTC at the end of the day, whatever the session's time zone."""
+    return F.unix_micros(exported_at) - (F.unix_date(day) + 1).cast("long") * DAY
 
 
 def is_late(exported_at: Column, day: Column, hours: int = config.LATE_AFTER_HOURS) -> Column:
-    return day.isNotNull() & (delay_seconds(exported_at, day) > hours * 3600)
+    return day.isNotNull() & (delay_micros(exported_at, day) > hours * HOUR)
 
 
 def line_business_days(exports: Exports) -> DataFrame:
@@ -46,7 +46,7 @@ def late_arrivals(exports: Exports, hours: int = config.LATE_AFTER_HOURS) -> Dat
     parts = []
     for name, rows in tables:
         late = is_late(F.col("exported_at"), F.col("_day"), hours)
-        delay_days = F.floor(delay_seconds(F.col("exported_at"), F.col("_day")) / 86400)
+        delay_days = F.floor(delay_micros(F.col("exported_at"), F.col("_day")) / DAY)
         parts.append(
             rows.groupBy("branch").agg(
                 F.count(F.lit(1)).alias("rows"),

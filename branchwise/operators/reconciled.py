@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from branchwise import config
 from branchwise.functions.calendar import date_key
+from branchwise.functions.money import rounded_ratio
 from branchwise.operators.costing import COMMODITY, daily_cost
 from branchwise.operators.dimensions import commodity_name_resolution, data_branch_ids
 from branchwise.operators.extract import CART, lines_in_range, sale_day_keys
@@ -74,7 +75,7 @@ def allocate_discount(lines: DataFrame) -> DataFrame:
     discount = F.coalesce(F.col("discount"), F.lit(0))
 
     def cumulative_share(g):
-        return F.try_divide(discount * g, cart_gross).cast(MONEY)
+        return rounded_ratio(discount * g, cart_gross, MONEY.precision, MONEY.scale)
 
     share = F.when(
         cart_gross > 0, (cumulative_share(upto) - cumulative_share(before)).cast(MONEY)

@@ -19,6 +19,7 @@ from branchwise.functions.calendar import iso_weekday, iso_year, month_index, mo
 from branchwise.functions.money import margin
 from branchwise.functions.names import name_key
 from branchwise.functions.scans import running_total
+from branchwise.session import checkpointed
 
 TOTAL = T.DecimalType(28, 2)
 
@@ -333,25 +334,22 @@ def commodity_abc_classification(lines: DataFrame) -> DataFrame:
     ranking = [F.col("net_revenue").desc_nulls_last(), F.col("commodity_no")]
     # Each row's range partition is its block; the assignment is stored once
     # (a reliable checkpoint) so every use of it sees the same blocks.
-    ranged = (
-        per_item.repartitionByRange(F.col("branch"), *ranking)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint()
+    ranged = checkpointed(
+        per_item.repartitionByRange(F.col("branch"), *ranking).withColumn("_range", F.spark_partition_id())
     )
     scanned = running_total(ranged, ["branch"], F.col("_range"), ranking, F.col("net_revenue"), "_through")
     totals = per_item.groupBy("branch").agg(F.sum("net_revenue").alias("_total"))
     with_totals = scanned.join(totals, "branch").withColumn(
         "_before", F.col("_through") - F.coalesce(F.col("net_revenue"), F.lit(0))
     )
-    before_share = F.col("_before").cast("double") / F.col("_total").cast("double")
+    total = F.nullif(F.col("_total").cast("double"), F.lit(0.0))
+    before_share = F.col("_before").cast("double") / total
     positive_total = F.col("_total") > 0
     return with_totals.select(
         "branch",
         "commodity_no",
         "net_revenue",
-        F.when(
-            positive_total, before_share + F.col("net_revenue").cast("double") / F.col("_total").cast("double")
-        ).alias("cum_share"),
+        (before_share + F.col("net_revenue").cast("double") / total).alias("cum_share"),
         F.when(positive_total, F.when(before_share < 0.8, "A").when(before_share < 0.95, "B").otherwise("C")).alias(
             "class"
         ),

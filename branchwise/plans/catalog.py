@@ -28,7 +28,7 @@ from branchwise.operators import (
     stock,
 )
 from branchwise.plans import star, warehouse
-from branchwise.session import new_work_dir
+from branchwise.session import checkpointed, new_work_dir
 from branchwise.sources.exports import Exports
 
 
@@ -81,7 +81,7 @@ def dim_commodity_sync(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_date_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     exports = _exports(spark, source_dir)
-    rows = warehouse.resolved_fact_rows(exports, config.LOAD_START, config.LOAD_END).checkpoint()
+    rows = checkpointed(warehouse.resolved_fact_rows(exports, config.LOAD_START, config.LOAD_END))
     loaded = rows.join(
         warehouse.judge_days(rows).where(~F.col("day_rejected")).select("cart_date"), "cart_date", "left_semi"
     )
@@ -156,7 +156,7 @@ def warehouse_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     exports = _exports(spark, source_dir)
-    rows = warehouse.resolved_fact_rows(exports, config.LOAD_START, config.LOAD_END).checkpoint()
+    rows = checkpointed(warehouse.resolved_fact_rows(exports, config.LOAD_START, config.LOAD_END))
     return warehouse.audit(spark, rows, warehouse.judge_days(rows), config.LOAD_START, config.LOAD_END)
 
 

@@ -5,9 +5,9 @@
   of their (branch, number); older exports are ignored.  Reading takes the
   newest stored row per key, so the result never depends on the order in
   which batches arrive.
-* ``HistoryStore`` keeps the versioned history of catalogue and supplier rows:
-  each batch re-collapses the stored versions of the numbers it touches with
-  the new exports, closing superseded versions.
+* ``HistoryStore`` keeps every distinct export of catalogue and supplier rows
+  and collapses them into versions when it is read, so an export that arrives
+  late still starts or splits the versions that it should.
 
 Each batch writes under its own batch id with dynamic partition overwrite, so
 re-running a batch replaces its earlier output instead of adding to it.
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from branchwise import config
 from branchwise.operators import checks, history, reconciled
+from branchwise.session import checkpointed
 from branchwise.sources.exports import EXPORT_TABLES, NUMBER_COLUMN, SCHEMAS, Exports, latest_versions
 
 
@@ -86,46 +87,25 @@ class CurrentStore:
                 self.upsert(table, rows, batch_id)
 
 
-HISTORY_SCHEMAS = {
-    table: T.StructType([
-        T.StructField("branch", T.StringType()),
-        T.StructField(NUMBER_COLUMN[table], T.LongType()),
-        T.StructField("valid_from", T.TimestampType()),
-        T.StructField("valid_to", T.TimestampType()),
-        *[T.StructField(name, T.StringType()) for name in history.TRACKED[table]],
-        T.StructField("is_current", T.BooleanType()),
-    ])
-    for table in history.TRACKED
-}
-
-
 class HistoryStore:
-    """Versioned histories; each batch rewrites the histories of the numbers it touches."""
+    """Versioned histories of numbers, exact whatever order their exports arrive in."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _paths(self, table: str) -> tuple[str, str]:
-        return f"{self.root}/{table}_history/rows", f"{self.root}/{table}_history/touched"
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}_exports"
 
-    def read(self, table: str, before: int | None = None) -> DataFrame:
-        rows_path, touched_path = self._paths(table)
-        keys = ["branch", NUMBER_COLUMN[table]]
-        key_schema = T.StructType([f for f in HISTORY_SCHEMAS[table].fields if f.name in keys])
-        touched = _read(self.spark, touched_path, key_schema, before, keep_batch=True)
-        rows = _read(self.spark, rows_path, HISTORY_SCHEMAS[table], before, keep_batch=True)
-        newest = touched.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")
+    def read(self, table: str) -> DataFrame:
+        return history.versions(_read(self.spark, self.path(table), SCHEMAS[table], None), table)
 
     def merge(self, table: str, batch: DataFrame, batch_id: int) -> None:
-        keys = ["branch", NUMBER_COLUMN[table]]
-        touched = batch.select(*keys).distinct()
-        stored = self.read(table, before=batch_id).join(touched, keys, "left_semi")
-        merged = history.merge_history(stored, batch.join(touched, keys, "left_semi"), table)
-        rows_path, touched_path = self._paths(table)
-        _write_batch(touched, touched_path, batch_id)
-        _write_batch(merged.select(*HISTORY_SCHEMAS[table].fieldNames()), rows_path, batch_id)
+        """Store the batch's export rows that no earlier batch brought."""
+        key = ["branch", NUMBER_COLUMN[table], "exported_at"]
+        known = _read(self.spark, self.path(table), SCHEMAS[table], batch_id).select(*key)
+        new = batch.select(*SCHEMAS[table].fieldNames()).dropDuplicates(key).join(known, key, "left_anti")
+        _write_batch(new.select(*SCHEMAS[table].fieldNames()), self.path(table), batch_id)
 
 
 def write_reconciled(
@@ -152,7 +132,7 @@ def write_reconciled(
 def write_quarantine(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Store quarantined rows with their reasons, and the passing current rows per table."""
     exports = Exports.load(spark, source_dir)
-    quarantine = checks.export_quarantine(exports).checkpoint()
+    quarantine = checkpointed(checks.export_quarantine(exports))
     target = target_dir.rstrip("/")
     quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{target}/quarantine")
     for table in EXPORT_TABLES:

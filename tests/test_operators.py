@@ -124,10 +124,6 @@ def test_history_versions(spark):
         (t[2], t[4], None, False),
         (t[4], None, "1", True),
     ]
-    frame = exports_of(spark, rows).raw("dealers")
-    stored = history.merge_history(None, frame.where(F.col("exported_at") <= t[2]), "dealers")
-    merged = history.merge_history(stored, frame.where(F.col("exported_at") > t[2]), "dealers")
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, history.history(exports_of(spark, rows), "dealers").collect()))
 
 
 def test_name_keys():
