@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from branchwise import config
-from branchwise.operators.lateness import delay_seconds
+from branchwise.operators.lateness import HOUR, delay_micros
 from branchwise.sources.exports import SCHEMAS
 from branchwise.streaming.recompute import arrivals
 
@@ -65,12 +65,12 @@ def classify_lines(lines: DataFrame, carts: DataFrame, hours: int = config.LATE_
     never late.
     """
     dated = carts.where(F.col("cart_date").isNotNull()).select("branch", "cart_no", "cart_date")
-    delay = delay_seconds(F.col("exported_at"), F.col("cart_date"))
+    delay = delay_micros(F.col("exported_at"), F.col("cart_date"))
     return lines.join(dated, ["branch", "cart_no"], "left").select(
         *LINE_COLUMNS,
         "cart_date",
-        F.floor(delay / 3600).cast("bigint").alias("delay_hours"),
-        (F.col("cart_date").isNotNull() & (delay > hours * 3600)).alias("late"),
+        F.floor(delay / HOUR).cast("bigint").alias("delay_hours"),
+        (F.col("cart_date").isNotNull() & (delay > hours * HOUR)).alias("late"),
     )
 
 
