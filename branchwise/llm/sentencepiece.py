@@ -37,7 +37,7 @@ OTHERS = f"[^{SPACE}\n{LETTERS}]"
 UNITS = re.compile(f"{SPACE}*{OTHERS}*[{LETTERS}]+|{SPACE}*{OTHERS}+|{SPACE}+|\n")
 CROSSING = re.compile(f"[^{SPACE}]{SPACE}|[{LETTERS}][^{LETTERS}]|\n")
 #: Documents of more characters are cut into chunks of that size.
-CHUNK_CHARS = 1 << 16
+CHUNK_CHARS = 1 << 18
 REMEMBERED_UNITS = 150_000
 REMEMBERED_PAIRS = 300_000
 IMPOSSIBLE = -np.inf
