@@ -75,15 +75,20 @@ class Encoder(dict):
 
     def apart(self, left: str, right: str) -> bool:
         """Whether byte-pair merging of the two pieces' characters gives the same two pieces."""
-        symbols = [*left, *right]
-        while len(symbols) > 1:
-            ranks = [self.ranks.get(a + b, np.inf) for a, b in zip(symbols, symbols[1:], strict=False)]
-            best = min(ranks)
-            if best == np.inf:
-                break
+        symbols, border, rank = [*left, *right], len(left) - 1, self.ranks.get
+        ranks = [rank(a + b, np.inf) for a, b in zip(symbols, symbols[1:], strict=False)]
+        while (best := min(ranks)) < np.inf:
             at = ranks.index(best)
+            if at == border:
+                return False
+            border -= at < border
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [left, right]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(symbols[at - 1] + symbols[at], np.inf)
+            if at < len(ranks):
+                ranks[at] = rank(symbols[at] + symbols[at + 1], np.inf)
+        return len(symbols) == 2
 
     def pieces_ending(self, text: str, end: int) -> Iterator[str]:
         """Pieces that match the text up to there, longest first; a character always counts as one."""
