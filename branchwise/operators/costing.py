@@ -127,7 +127,8 @@ def dealer_supply(purchases: DataFrame, dealers: DataFrame) -> tuple[DataFrame,
 
     Returns ``(supply_counts, supply_dealers)``:
     supply_counts: branch, commodity_no, supply_purchases (purchases of any
-    date whose dealer exists in the branch's dealers);
+    date whose dealer exists in the branch's dealers), known_dealers (how many
+    such dealers there are);
     supply_dealers: branch, commodity_no, dealer_no, first_name, last_name.
     """
     pairs = (
@@ -138,7 +139,9 @@ def dealer_supply(purchases: DataFrame, dealers: DataFrame) -> tuple[DataFrame,
     known = pairs.join(
         dealers.select("branch", "dealer_no", "first_name", "last_name"), ["branch", "dealer_no"]
     )
-    counts = known.groupBy(*COMMODITY).agg(F.sum("pair_purchases").alias("supply_purchases"))
+    counts = known.groupBy(*COMMODITY).agg(
+        F.sum("pair_purchases").alias("supply_purchases"), F.count(F.lit(1)).alias("known_dealers")
+    )
     supply = known.select(*COMMODITY, "dealer_no", "first_name", "last_name")
     return counts, supply
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from branchwise import config
+from branchwise.functions.joins import spread_join
 from branchwise.operators.costing import COMMODITY, daily_cost, dealer_supply, positive
 from branchwise.sources.exports import Exports
 
@@ -69,6 +70,7 @@ def commodity_days(
     catalogue name, whether it is listed and its supply count folded in.  This
     table is bounded by commodities x sale days, so the per-commodity joins run
     here and the sales-sized line table meets it in a single join.
+    ``supply_counts`` may carry further columns per commodity.
     """
     purchases = exports.current("purchases")
     if supply_counts is None:
@@ -111,16 +113,35 @@ def _parity_total():
     return (F.col("k_factor") * F.col("price_sum")).cast(T.DecimalType(20, 2))
 
 
+def parity_lines(
+    exports: Exports,
+    start: dt.date = config.LOAD_START,
+    end: dt.date = config.LOAD_END,
+    supply_counts: DataFrame | None = None,
+) -> DataFrame:
+    """The kept lines with the legacy cart total and their unit profit, one row each.
+
+    The extract repeats a line ``known_dealers`` times; sums over the extract
+    are taken here, without repeating anything.
+    """
+    total = _parity_total()
+    share = F.try_divide(F.col("sales_price") * F.col("discount"), total)
+    profit = F.col("sales_price") - share - F.col("avg_cost")
+    return annotated_lines(exports, start, end, supply_counts).where("kept").select(
+        "*",
+        total.alias("total_cart_sales_price"),
+        F.col("avg_cost").alias("purchase_price"),
+        profit.cast(T.DecimalType(18, 6)).alias("profit"),
+    )
+
+
 def sales_extract(
     exports: Exports, start: dt.date = config.LOAD_START, end: dt.date = config.LOAD_END
 ) -> DataFrame:
     """One row per kept line and distinct known dealer of its commodity."""
     supply_counts, supply_dealers = dealer_supply(exports.current("purchases"), exports.current("dealers"))
-    kept = annotated_lines(exports, start, end, supply_counts).where("kept")
-    total = _parity_total()
-    share = F.try_divide(F.col("sales_price") * F.col("discount"), total)
-    profit = F.col("sales_price") - share - F.col("avg_cost")
-    return kept.join(supply_dealers, COMMODITY).select(
+    kept = parity_lines(exports, start, end, supply_counts)
+    return spread_join(kept, supply_dealers, COMMODITY, by="sales_no").select(
         "sales_no",
         "commodity_no",
         "commodity_name",
@@ -133,9 +154,9 @@ def sales_extract(
         "dealer_no",
         "first_name",
         "last_name",
-        total.alias("total_cart_sales_price"),
-        F.col("avg_cost").alias("purchase_price"),
-        profit.cast(T.DecimalType(18, 6)).alias("profit"),
+        "total_cart_sales_price",
+        "purchase_price",
+        "profit",
     )
 
 

@@ -372,10 +372,15 @@ def negative_margin_lines(lines: DataFrame) -> DataFrame:
 
 
 def parity_reconciliation(parity: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per branch and day, legacy profit totals next to the reconciled profit."""
+    """Per branch and day, legacy profit totals next to the reconciled profit.
+
+    ``parity`` holds the extract's lines once each, with the number of dealers
+    that the extract repeats them for.
+    """
+    revenue = (F.col("profit") * F.col("quantity")).cast(TOTAL)
     legacy = parity.groupBy("branch", "cart_date").agg(
-        F.count(F.lit(1)).alias("parity_rows"),
-        F.sum((F.col("profit") * F.col("quantity")).cast(TOTAL)).alias("_legacy"),
+        F.sum("known_dealers").alias("parity_rows"),
+        F.sum((revenue * F.col("known_dealers").cast("decimal(9,0)")).cast(TOTAL)).alias("_legacy"),
     )
     recon = lines.groupBy("branch", "cart_date").agg(
         F.count(F.lit(1)).alias("reconciled_lines"), F.sum("line_profit").alias("_recon")

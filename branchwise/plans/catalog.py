@@ -28,7 +28,7 @@ from branchwise.operators import (
     stock,
 )
 from branchwise.plans import star, warehouse
-from branchwise.session import checkpointed, new_work_dir
+from branchwise.session import new_work_dir, stored
 from branchwise.sources.exports import Exports
 
 
@@ -80,12 +80,8 @@ def dim_commodity_sync(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_date_sync(spark: SparkSession, source_dir: str) -> DataFrame:
-    exports = _exports(spark, source_dir)
-    rows = checkpointed(warehouse.resolved_fact_rows(exports, config.LOAD_START, config.LOAD_END))
-    loaded = rows.join(
-        warehouse.judge_days(rows).where(~F.col("day_rejected")).select("cart_date"), "cart_date", "left_semi"
-    )
-    return warehouse.dim_date_rows(loaded)
+    lines, _ = warehouse.resolved_lines(_exports(spark, source_dir), config.LOAD_START, config.LOAD_END)
+    return warehouse.dim_date_rows(warehouse.judge_days(warehouse.branch_days(lines)))
 
 
 def calendar_spine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,9 +151,9 @@ def warehouse_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    exports = _exports(spark, source_dir)
-    rows = checkpointed(warehouse.resolved_fact_rows(exports, config.LOAD_START, config.LOAD_END))
-    return warehouse.audit(spark, rows, warehouse.judge_days(rows), config.LOAD_START, config.LOAD_END)
+    lines, _ = warehouse.resolved_lines(_exports(spark, source_dir), config.LOAD_START, config.LOAD_END)
+    days = stored(warehouse.branch_days(lines), "branch_days")
+    return warehouse.audit(spark, days, config.LOAD_START, config.LOAD_END)
 
 
 def cart_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +170,7 @@ def sales_without_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parity_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     exports = _exports(spark, source_dir)
-    return reports.parity_reconciliation(extract.sales_extract(exports), reconciled.reconciled_lines(exports))
+    return reports.parity_reconciliation(extract.parity_lines(exports), reconciled.reconciled_lines(exports))
 
 
 # Integrity -------------------------------------------------------------------

@@ -17,10 +17,14 @@ ORDER = ("North", "South")
 
 
 def parity(spark, rows):
+    """The fact rows of all days, those of the loaded days, and the verdicts on the days."""
     exports = exports_of(spark, rows)
-    fact = warehouse.resolved_fact_rows(exports, START, END, ORDER)
-    verdicts = warehouse.judge_days(fact)
-    return fact, verdicts
+    lines, suppliers = warehouse.resolved_lines(exports, START, END, ORDER)
+    verdicts = warehouse.judge_days(warehouse.branch_days(lines))
+    ids = warehouse.source_branch_ids(exports)
+    everything = verdicts.withColumn("day_rejected", F.lit(False))
+    fact = warehouse.loaded_rows(lines, suppliers, ids, everything)
+    return fact, warehouse.loaded_rows(lines, suppliers, ids, verdicts), verdicts
 
 
 def test_parity_extract_values(spark):
@@ -38,7 +42,7 @@ def test_parity_extract_values(spark):
 
 
 def test_parity_fact_rows(spark):
-    fact, verdicts = parity(spark, golden_rows())
+    fact, loaded, verdicts = parity(spark, golden_rows())
     assert verdicts.where("day_rejected").count() == 0
     got = fact.orderBy("sales_no", "source_dealer_no").collect()
     expected = [
@@ -60,9 +64,8 @@ def test_parity_fact_rows(spark):
 
 
 def test_dim_date_rows(spark):
-    fact, verdicts = parity(spark, golden_rows())
-    loaded = warehouse.loaded_rows(fact, verdicts)
-    days = warehouse.dim_date_rows(loaded).orderBy("date_key").collect()
+    fact, loaded, verdicts = parity(spark, golden_rows())
+    days = warehouse.dim_date_rows(verdicts).orderBy("date_key").collect()
     assert [tuple(r) for r in days] == [
         (20241001, 2024, 10, 1, 40, 4),
         (20241002, 2024, 10, 2, 40, 4),
@@ -106,7 +109,7 @@ def test_differently_cased_name_resolves(spark):
     def rename(south):
         south["commodities"][0] = (1, "RICE ", "Delta", "South", EXPORTED)
 
-    fact, verdicts = parity(spark, _with_south(rename))
+    fact, loaded, verdicts = parity(spark, _with_south(rename))
     south_rice = fact.where((F.col("branch") == "South") & (F.col("source_commodity_no") == 1)).collect()
     assert south_rice and {r.commodity_id for r in south_rice} == {1}
     assert verdicts.where("day_rejected").count() == 0
@@ -118,17 +121,17 @@ def test_name_under_two_numbers_rejects_its_days(spark):
         south["purchases"].append((6, 9, 1, 5, money("5.00"), d("2024-09-01"), None, "South", EXPORTED))
         south["cart_lines"].append((8, 9, 2, 1, money("9.00"), "South", EXPORTED))
 
-    fact, verdicts = parity(spark, _with_south(renumber))
+    fact, loaded, verdicts = parity(spark, _with_south(renumber))
     rejected = {r.cart_date for r in verdicts.where("day_rejected").collect()}
     # Rice is sold on both October days, so both are rejected for every branch.
     assert rejected == {d("2024-10-01"), d("2024-10-02")}
-    assert warehouse.loaded_rows(fact, verdicts).where(F.col("date_key") < 20241201).count() == 0
+    assert loaded.where(F.col("date_key") < 20241201).count() == 0
 
 
 def test_null_last_name_gives_null_dealer_id(spark):
     rows = golden_rows()
     rows["dealers"][1] = (2, "Ben", None, "0500000002", "North", EXPORTED)
-    fact, _ = parity(spark, rows)
+    fact, _, _ = parity(spark, rows)
     ben = fact.where(F.col("source_dealer_no") == 2).collect()
     assert ben and all(r.dealer_id is None for r in ben)
 
@@ -136,7 +139,7 @@ def test_null_last_name_gives_null_dealer_id(spark):
 def test_null_discount_gives_null_profit(spark):
     rows = golden_rows()
     rows["carts"][0] = (1, d("2024-10-01"), "09:15:00", None, "North", EXPORTED)
-    fact, verdicts = parity(spark, rows)
+    fact, loaded, verdicts = parity(spark, rows)
     day = fact.where(F.col("date_key") == 20241001).collect()
     assert day and all(r.profit is None and r.total_revenue is None for r in day)
     assert verdicts.where("day_rejected").count() == 0
