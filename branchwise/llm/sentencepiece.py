@@ -17,6 +17,7 @@ itself.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -98,20 +99,26 @@ class Encoder(dict):
                 yield piece
 
     def best_path(self, unit: str) -> list[str]:
-        """The unit's pieces: at each place at most one piece can end a possible path."""
+        """The unit's pieces.
+
+        At each place at most one piece can end a possible path, so the first
+        path to reach the end is the only one.  Long pieces are tried first.
+        """
         prefixes, apart, size = self.prefixes, self.apart, len(unit)
-        last: list[str | None] = ["", *[None] * size]
-        for start, before in enumerate(last):
-            if before is None:
-                continue
-            for end in range(start + 1, size + 1):
-                piece = unit[start:end]
-                known = prefixes.get(piece)
-                if (known or end == start + 1) and last[end] is None and (not before or apart(before, piece)):
-                    last[end] = piece
+        last, tries, end = {0: ""}, [], 0
+        while end < size:
+            for stop in range(end + 1, size + 1):
+                known = prefixes.get(unit[end:stop])
+                if known or stop == end + 1:
+                    tries.append((end, stop))
                 if known is None:
                     break
-        path, end = [], len(unit)
+            while True:
+                start, end = tries.pop()
+                if end not in last and (not start or apart(last[start], unit[start:end])):
+                    last[end] = unit[start:end]
+                    break
+        path = []
         while end:
             path.append(last[end])
             end -= len(last[end])
@@ -123,7 +130,7 @@ class Encoder(dict):
             ids = []
             for piece in self.best_path(unit):
                 ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[byte] for byte in piece.encode()]
-            packed = np.array(ids, np.int32).tobytes()
+            packed = array("i", ids).tobytes()
         if len(self) >= REMEMBERED_UNITS:
             self.older = dict(self)
             self.clear()
