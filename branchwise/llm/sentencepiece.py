@@ -39,8 +39,10 @@ UNITS = re.compile(f"{SPACE}*{OTHERS}*[{LETTERS}]+|{SPACE}*{OTHERS}+|{SPACE}+|\n
 CROSSING = re.compile(f"[^{SPACE}]{SPACE}|[{LETTERS}][^{LETTERS}]|\n")
 #: Documents of more characters are cut into chunks of that size.
 CHUNK_CHARS = 1 << 18
-REMEMBERED_UNITS = 400_000
+REMEMBERED_UNITS = 200_000
 REMEMBERED_PAIRS = 300_000
+#: Ids decoded at once; every byte of their text takes some dozens of bytes of memory meanwhile.
+DECODED_IDS = 1 << 18
 IMPOSSIBLE = -np.inf
 
 #: A border piece: its characters before and after the border.
@@ -214,6 +216,14 @@ def ids_array(packed: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about DECODED_IDS ids."""
+    begins = batch.column("ids").offsets.to_numpy()[:-1]
+    starts = np.unique((begins - begins[:1]) // DECODED_IDS, return_index=True)[1].tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def marked(text: str | None) -> str:
     """The text as the vocabulary has it: spaces are visible and one stands before the first word."""
     return SPACE + text.replace(" ", SPACE) if text else ""
@@ -302,7 +312,7 @@ def decoded(tokens: DataFrame, model: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             texts = own.decode(batch.column("ids"), batch.column("part").to_numpy() == 0)
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
