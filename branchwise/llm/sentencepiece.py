@@ -39,8 +39,10 @@ UNITS = re.compile(f"{SPACE}*{OTHERS}*[{LETTERS}]+|{SPACE}*{OTHERS}+|{SPACE}+|\n
 CROSSING = re.compile(f"[^{SPACE}]{SPACE}|[{LETTERS}][^{LETTERS}]|\n")
 #: Documents of more characters are cut into chunks of that size.
 CHUNK_CHARS = 1 << 18
-REMEMBERED_UNITS = 200_000
+REMEMBERED_UNITS = 150_000
 REMEMBERED_PAIRS = 300_000
+#: Documents encoded at once, so that a worker never holds all texts of a large Arrow batch as strings.
+ENCODED_ROWS = 500
 #: Ids decoded at once; every byte of their text takes some dozens of bytes of memory meanwhile.
 DECODED_IDS = 1 << 18
 IMPOSSIBLE = -np.inf
@@ -231,7 +233,7 @@ def marked(text: str | None) -> str:
 
 def whole_documents(documents: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ENCODED_ROWS) for whole in batches for at in range(0, whole.num_rows, ENCODED_ROWS)):
             packed = [encoder(model).encode(marked(text)) for text in batch.column("text").to_pylist()]
             parts = pa.array(np.zeros(len(packed), np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), parts, ids_array(packed)], ["doc_id", "part", "ids"])
