@@ -39,7 +39,7 @@ UNITS = re.compile(f"{SPACE}*{OTHERS}*[{LETTERS}]+|{SPACE}*{OTHERS}+|{SPACE}+|\n
 CROSSING = re.compile(f"[^{SPACE}]{SPACE}|[{LETTERS}][^{LETTERS}]|\n")
 #: Documents of more characters are cut into chunks of that size.
 CHUNK_CHARS = 1 << 18
-REMEMBERED_UNITS = 150_000
+REMEMBERED_UNITS = 300_000
 REMEMBERED_PAIRS = 300_000
 #: Documents encoded at once, so that a worker never holds all texts of a large Arrow batch as strings.
 ENCODED_ROWS = 500
