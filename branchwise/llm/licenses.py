@@ -3,7 +3,8 @@
 A wording and a piece of text are aligned by patience: words unique to both
 anchor the alignment and the gaps between them are aligned in turn.  The share
 of the wording's words that find a partner is its coverage, so a notice with a
-few words changed, added or left out is still found.
+few words changed, added or left out is still found.  Words that name a license
+or its version must all be there, and no others among them.
 """
 
 from __future__ import annotations
@@ -44,11 +45,42 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("proprietary", "All rights reserved."),
+    ("BSD", "Released under the BSD License."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("ISC", "Released under the ISC License."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    (
+        "GPL-2.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
+    ("EPL-2.0", "This program is made available under the terms of the Eclipse Public License 2.0."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
+#: Words that tell licenses apart, besides numbers.
+NAMES = frozenset(
+    "mit bsd isc apache gnu lesser library affero mozilla eclipse cc nc sa nd creative noncommercial sharealike noderivatives".split()
+)
 WORD = re.compile(r"[^\W_]+")
 FOUND = "doc_id long, license string, start int, end int, coverage double"
 
 
+def naming(words: list[str]) -> list[str]:
+    """The words that name a license or its version, in order."""
+    return [word for word in words if word in NAMES or word.isdecimal()]
+
+
 class Wording:
     """One notice's words, how many must be found, and words of which any such text has at least one."""
 
@@ -57,8 +89,10 @@ class Wording:
         self.words = WORD.findall(text.lower())
         self.needed = ceil(coverage * len(self.words) - 1e-9)
         by_length = sorted(range(len(self.words)), key=lambda at: (-len(self.words[at]), at))
+        self.names = naming(self.words)
+        named = [at for at in by_length if self.words[at] in NAMES]
         self.places: dict[str, list[int]] = {}
-        for at in by_length[: len(self.words) - self.needed + 1]:
+        for at in named[:1] or by_length[: len(self.words) - self.needed + 1]:
             self.places.setdefault(self.words[at], []).append(at)
 
     def search(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
@@ -66,13 +100,20 @@ class Wording:
         size, slack, done = len(self.words), len(self.words) // 4 + 1, 0
         for at, word in enumerate(words):
             for place in self.places.get(word, ()) if at >= done else ():
-                first = max(done, at - place - slack)
-                matched = patience(words[first : at - place + size + slack], self.words)
-                if len(matched) >= self.needed:
-                    done = first + matched[-1][0] + 1
-                    yield first + matched[0][0], done, len(matched)
+                found = next(filter(None, (self.aligned(words, max(done, at - place - more), at - place + size + more) for more in (slack, 0))), None)
+                if found:
+                    done = found[1]
+                    yield found
                     break
 
+    def aligned(self, words: list[str], first: int, last: int) -> tuple[int, int, int] | None:
+        """The notice between two places, if enough words match and the names are the same."""
+        matched = patience(words[first:last], self.words)
+        if len(matched) < self.needed:
+            return None
+        start, end = first + matched[0][0], first + matched[-1][0] + 1
+        return (start, end, len(matched)) if naming(words[start:end]) == self.names else None
+
 
 def notices(text: str, wordings: list[Wording]) -> list[tuple[str, int, int, float]]:
     """License, start, end (in characters) and coverage of the notices in a text; of overlapping ones the longest."""
