@@ -93,10 +93,13 @@ class Field:
 
 
 def field_of(text: str, base: list[Span]) -> Field:
-    """Link each token to the next one and to the next with the same characters; labels are 0 outside fixed forms."""
+    """Link neighbouring tokens, and all tokens with the same characters to one of them, with a label if any has one.
+
+    Labels are 0 outside fixed forms.
+    """
     spans = [match.span() for match in TOKEN.finditer(text)]
     labels, looks = np.zeros(len(spans), int), np.zeros((len(spans), FEATURES))
-    links, repeats, last, waiting = [], [], {}, sorted(base)
+    links, same, waiting = [], {}, sorted(base)
     for at, (start, end) in enumerate(spans):
         looks[at, features(text, start, end)] = 1
         waiting = [span for span in waiting if span[2] > start]
@@ -104,12 +107,13 @@ def field_of(text: str, base: list[Span]) -> Field:
         key = text[start:end].lower() if "@" in text[start:end] else digits(text[start:end])
         if at:
             links.append((at - 1, at))
-            repeats.append(0)
         if len(key) >= 6:
-            if key in last:
-                links.append((last[key], at))
-                repeats.append(1)
-            last[key] = at
+            same.setdefault(key, []).append(at)
+    repeats = [0] * len(links)
+    for places in same.values():
+        hub = next((at for at in places if labels[at]), places[0])
+        links += [(min(hub, at), max(hub, at)) for at in places if at != hub]
+    repeats += [1] * (len(links) - len(repeats))
     return Field(spans, labels, looks, np.array(links, int).reshape(-1, 2), np.array(repeats, int))
 
 
@@ -174,10 +178,10 @@ def train(documents: DataFrame, most_rows: int = 2000) -> TokenModel:
 
 def added_spans(text: str, base: list[Span], model: TokenModel) -> list[Span]:
     """Tokens outside the fixed forms that the field is sure about."""
-    if not base:
+    if not SIGN.search(text):
         return []
     field = field_of(text, base)
-    if not len(field.links) or (field.labels > 0).all():
+    if (field.labels > 0).all():
         return []
     beliefs = np.exp(model.beliefs(field))
     sure = (field.labels == 0) & (beliefs[:, 1:].max(axis=1) >= LEAST_BELIEF)
