@@ -37,8 +37,9 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The piece ids of each document, in parts for giant ones."""
-    return sentencepiece.encoded(docs, piece_model())
+    """The piece ids of each document and the text that they decode to, in parts for giant ones."""
+    model = piece_model()
+    return sentencepiece.decoded(sentencepiece.encoded(docs, model), model)
 
 
 STAGES = [
