@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from branchwise.llm import (
     decontamination,
     exact_duplicates,
+    fill_in_middle,
+    filter_audit,
     language,
     licenses,
     near_duplicates,
+    packing,
     passages,
     personal_data,
     secrets,
@@ -41,6 +44,11 @@ def piece_model(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
 
+def byte_tokenizer(path: str | None = None) -> str:
+    """The JSON of a byte-level tokenizer; by default the one in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text()
+
+
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every license notice in every document."""
     return licenses.license_notices(table(spark, source_dir, "documents"))
@@ -97,3 +105,22 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language.train(documents.where("not held_out"))
     found = language.identified(documents.select("doc_id", "text", "held_out"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def rearranged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text restored from it."""
+    found = fill_in_middle.rearranged(table(spark, source_dir, "documents"))
+    restored = fill_in_middle.restored(F.col("form"), F.col("output"))
+    digests = [F.sha2(text, 256).alias(f"{name}_sha256") for name, text in (("output", F.col("output")), ("restored", restored))]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each quality filter removes from each source, in every order of the filters."""
+    return filter_audit.audited(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    found = packing.packed(table(spark, source_dir, "documents"), byte_tokenizer())
+    return found.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
