@@ -56,8 +56,8 @@ COLUMNS = [
 ]
 
 
-def allocate_discount(lines: DataFrame) -> DataFrame:
-    """Add gross_revenue and line_discount to lines carrying their cart's discount.
+def allocate_discount(lines: DataFrame, cart: Sequence[str] = CART) -> DataFrame:
+    """Add gross_revenue and line_discount to lines carrying their cart's discount; ``cart`` are a cart's key columns.
 
     A cart holds a bounded number of lines (the exports promise at most about
     a hundred and twenty), so the running gross is a window per cart; the
@@ -65,7 +65,7 @@ def allocate_discount(lines: DataFrame) -> DataFrame:
     """
     gross = (F.col("quantity") * F.col("sales_price")).cast(MONEY)
     counted = F.coalesce(F.col("gross_revenue"), F.lit(0))
-    by_sale = Window.partitionBy(*CART).orderBy("sales_no")
+    by_sale = Window.partitionBy(*cart).orderBy("sales_no")
     running = by_sale.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_sale.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     with_gross = lines.withColumn("gross_revenue", gross)

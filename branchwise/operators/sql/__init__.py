@@ -8,6 +8,7 @@ shortcuts, so comparing the two checks the plans.
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -126,7 +127,30 @@ def _dim_date_sync() -> str:
     )
 
 
+def reconciled_before(moment: str, first: str = "2024-10-01", last: str = "2026-01-01") -> str:
+    """The reconciled statement over the exports before a moment, for carts dated from ``first`` to ``last``."""
+    sql = statement("fact_sales_reconciled").replace("DATE '2024-10-01' AND DATE '2026-01-01'", f"DATE '{first}' AND DATE '{last}'")
+    for table in ("carts", "cart_lines", "purchases", "commodities", "dealers"):
+        sql = sql.replace(f"SELECT * FROM {table}\n", f"SELECT * FROM {table} WHERE exported_at < TIMESTAMPTZ '{moment} 00:00:00+00'\n")
+    return sql
+
+
+def _month_close_restatement() -> str:
+    firsts = [dt.date(2024 + month // 12, month % 12 + 1, 1) for month in range(9, 25)]
+    spans = [(first, following - dt.timedelta(1), following + dt.timedelta(1)) for first, following in zip(firsts, firsts[1:], strict=False)]
+    sides = {
+        "reported": [reconciled_before(f"{close}", f"{first}", f"{last}") for first, last, close in spans],
+        "latest": [reconciled_before("2100-01-01", f"{spans[0][0]}", f"{spans[-1][1]}")],
+    }
+    sql = _read("month_close_restatement.sql")
+    month = "CAST(date_trunc('month', strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month"
+    for side, parts in sides.items():
+        sql = sql.replace(f"{{{side}}}", "\nUNION ALL\n".join(f"SELECT *, {month} FROM ({part})" for part in parts))
+    return sql
+
+
 _COMPOSED = {
+    "month_close_restatement": _month_close_restatement,
     "dim_branch_seed": lambda: "SELECT branch_id, branch_name, city FROM branches",
     "dim_date_sync": _dim_date_sync,
     "parity_reconciliation": _parity_reconciliation,

@@ -25,6 +25,7 @@ from branchwise.operators import (
     purchasing,
     reconciled,
     reports,
+    restatement,
     stock,
 )
 from branchwise.plans import star, warehouse
@@ -369,3 +370,7 @@ def approx_distinct_commodities(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_top_commodities(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.approx_top_commodities(_exports(spark, source_dir))
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return restatement.month_close_restatement(_exports(spark, source_dir))
