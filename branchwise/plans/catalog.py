@@ -288,6 +288,10 @@ def revenue_smoothing_forecast(spark: SparkSession, source_dir: str) -> DataFram
     return forecasting.revenue_smoothing_forecast(_lines(spark, source_dir))
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasting.forecast_backtest(_lines(spark, source_dir))
+
+
 def discount_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecasting.discount_elasticity(_lines(spark, source_dir))
 
@@ -374,3 +378,7 @@ def approx_top_commodities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return restatement.month_close_restatement(_exports(spark, source_dir))
+
+
+def fifo_inventory_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock.fifo_inventory_valuation(_exports(spark, source_dir))
