@@ -11,8 +11,9 @@ from branchwise import config
 from branchwise.operators import reconciled
 from branchwise.plans import warehouse
 from branchwise.session import new_work_dir
-from branchwise.sources.exports import Exports
+from branchwise.sources.exports import SCHEMAS, Exports
 from branchwise.streaming import incremental, lines
+from branchwise.streaming.recompute import BUCKET_NUMBERS, SeenExports
 
 STOPPED = dt.datetime(2025, 6, 1)
 
@@ -77,3 +78,21 @@ def test_parity_fact_equals_the_backfill_where_most_days_load(spark, exports, sm
     statuses = {row.status: row.days for row in spark.read.parquet(f"{target}/day_status").groupBy("status").agg(F.count("*").alias("days")).collect()}
     assert statuses["loaded"] > 400 and statuses["rejected"] > 0
     assert sum(statuses.values()) == (config.LOAD_END - config.LOAD_START).days + 1
+
+
+def test_a_batch_opens_only_the_buckets_that_it_needs(spark):
+    seen = SeenExports(spark, new_work_dir(spark, "seen"))
+    at = dt.datetime(2025, 1, 1)
+    for batch_id in range(4):
+        number, day = batch_id * BUCKET_NUMBERS, dt.date(2025, 1, 1 + batch_id)
+        carts = [(number + n, day, None, None, "North", at) for n in range(3)] + [(number + 9, None, None, None, "North", at)]
+        lines_ = [(10 * number + n, 1, number + n, 1, None, "North", at) for n in range(3)] + [(10 * number + 9, 1, None, 1, None, "North", at)]
+        tables = {"carts": carts, "cart_lines": lines_}
+        seen.record({name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()}, batch_id)
+    day = spark.createDataFrame([(dt.date(2025, 1, 3),)], "cart_date date")
+    carts = seen.current_carts_on(day, 3)
+    assert sorted(row.cart_no - 2 * BUCKET_NUMBERS for row in carts.collect()) == [0, 1, 2]
+    assert seen.current_lines_of(carts, 3).count() == 3
+    opened = seen.at_places("carts", day.select(F.unix_date("cart_date").cast("long").alias("place")), 3)
+    assert opened.count() == 4 and "bucket=2" in opened.select(F.input_file_name()).first()[0]
+    assert seen.in_buckets("cart_lines", spark.createDataFrame([(10,), (None,)], "bucket long"), 3).count() == 4
