@@ -132,6 +132,37 @@ def discount_impact(lines: DataFrame) -> DataFrame:
     )
 
 
+def matched_discount_effect(lines: DataFrame) -> DataFrame:
+    """What a discount does to a cart's value, among carts of the same branch, month and weekday.
+
+    Level 0 compares discounted and plain carts within each such stratum that
+    has both; level 1 averages a branch's strata, weighted by their discounted
+    carts, so busy months don't pass for an effect of discounts.
+    """
+    stratum = ["branch", month_start("cart_date").alias("month"), iso_weekday("cart_date").alias("weekday")]
+    carts = lines.groupBy("branch", "cart_no", "cart_date").agg(
+        F.coalesce(F.max("discount") > 0, F.lit(False)).alias("discounted"),
+        *[F.coalesce(F.sum(f"{name}_revenue"), F.lit(0)).cast("double").alias(name) for name in ("gross", "net")],
+    )
+
+    def effect(name: str) -> Column:
+        return (F.avg(F.when(F.col("discounted"), F.col(name))) - F.avg(F.when(~F.col("discounted"), F.col(name)))).alias(f"{name}_effect")
+
+    strata = (
+        carts.groupBy(*stratum)
+        .agg(F.count_if("discounted").alias("discounted_carts"), F.count_if(~F.col("discounted")).alias("plain_carts"), effect("gross"), effect("net"))
+        .where("discounted_carts > 0 and plain_carts > 0")
+    )
+
+    def weighted(name: str) -> Column:
+        return (F.sum(F.col(name) * F.col("discounted_carts")) / F.sum("discounted_carts")).alias(name)
+
+    branches = strata.groupBy("branch").agg(
+        F.sum("discounted_carts").alias("discounted_carts"), F.sum("plain_carts").alias("plain_carts"), weighted("gross_effect"), weighted("net_effect")
+    )
+    return strata.withColumn("level", F.lit(0)).unionByName(branches.withColumn("level", F.lit(1)), allowMissingColumns=True).select("level", *strata.columns)
+
+
 def branch_performance(lines: DataFrame) -> DataFrame:
     """Net revenue, profit, share of the year's total and rank per branch and year."""
     yearly = lines.groupBy("branch", F.year("cart_date").cast("int").alias("year")).agg(_net(), _profit())

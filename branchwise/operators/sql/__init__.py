@@ -149,7 +149,12 @@ def _month_close_restatement() -> str:
     return sql
 
 
+def _fact_change_feed() -> str:
+    return _read("fact_change_feed.sql").replace("{old}", reconciled_before("2025-12-01")).replace("{new}", statement("fact_sales_reconciled"))
+
+
 _COMPOSED = {
+    "fact_change_feed": _fact_change_feed,
     "month_close_restatement": _month_close_restatement,
     "dim_branch_seed": lambda: "SELECT branch_id, branch_name, city FROM branches",
     "dim_date_sync": _dim_date_sync,

@@ -9,6 +9,8 @@ checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,23 @@ from branchwise import config
 from branchwise.functions.calendar import calendar_columns, day_spine, iso_weekday
 from branchwise.operators import (
     baskets,
+    changes,
     checks,
     dimensions,
     extract,
     forecasting,
     history,
     lateness,
+    matching,
     purchasing,
     reconciled,
     reports,
     restatement,
     stock,
+    summaries,
+    suppliers,
 )
-from branchwise.plans import star, warehouse
+from branchwise.plans import star, stores, warehouse
 from branchwise.session import new_work_dir, stored
 from branchwise.sources.exports import Exports
 
@@ -382,3 +388,30 @@ def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fifo_inventory_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock.fifo_inventory_valuation(_exports(spark, source_dir))
+
+
+def supplier_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the restock of every stock-out and dealer, and ranks the dealers by them."""
+    return suppliers.supplier_lead_time(stored(suppliers.restocks(_exports(spark, source_dir)), "restocks"))
+
+
+def commodity_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching.commodity_match_suggestions(_exports(spark, source_dir))
+
+
+def matched_discount_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.matched_discount_effect(_lines(spark, source_dir))
+
+
+def period_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the daily summaries and answers every period from them alone."""
+    return summaries.period_sales_summary(stores.write_summaries(_lines(spark, source_dir), new_work_dir(spark, "summaries")))
+
+
+def fact_change_feed(
+    spark: SparkSession, source_dir: str, since: dt.datetime = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Stores and returns what the load of today's exports changes in the fact as it was loaded at a past moment."""
+    exports = _exports(spark, source_dir)
+    old, new = (reconciled.fact_sales_reconciled(state) for state in (exports.before(since), exports))
+    return stored(changes.change_feed(old, new), "changes")

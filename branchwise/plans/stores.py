@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from branchwise import config
-from branchwise.operators import checks, history, reconciled
+from branchwise.operators import checks, history, reconciled, summaries
 from branchwise.session import checkpointed
 from branchwise.sources.exports import EXPORT_TABLES, NUMBER_COLUMN, SCHEMAS, Exports, latest_versions
 
@@ -129,6 +129,14 @@ def write_reconciled(
     return spark.read.parquet(f"{target_dir.rstrip('/')}/fact_sales_reconciled").select(*reconciled.COLUMNS)
 
 
+def write_summaries(lines: DataFrame, target_dir: str) -> DataFrame:
+    """Store one summary per branch and day of reconciled lines; only the days of ``lines`` are replaced."""
+    path = f"{target_dir.rstrip('/')}/daily_summaries"
+    found = summaries.daily_summaries(lines).repartitionByRange("cart_date", "branch")
+    found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cart_date").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def write_quarantine(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Store quarantined rows with their reasons, and the passing current rows per table."""
     exports = Exports.load(spark, source_dir)

@@ -8,6 +8,7 @@ number is its current state.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -155,6 +156,11 @@ class Exports:
                 self.tables[table] = read_table(self.spark, self.source_dir, table)
         return self.tables[table]
 
+    def before(self, moment: dt.datetime) -> "Exports":
+        """The exports as they stood at a past moment; the configured branch rows stay as they are."""
+        tables = {table: self.raw(table).where(F.col("exported_at") < F.lit(moment)) for table in EXPORT_TABLES}
+        return Exports.from_frames(self.spark, tables | {"branches": self.raw("branches")})
+
     def current(self, table: str) -> DataFrame:
         if table == "branches":
             return self.raw(table)
