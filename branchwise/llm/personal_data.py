@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchwise.llm.batches import sliced
+
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -45,6 +47,12 @@ def passes_luhn(number: str) -> bool:
     return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
 
 
+def is_byte(number: str) -> bool:
+    """Whether decimal digits, however many zeros they start with, are at most 255."""
+    significant = number.lstrip("0")
+    return len(significant) <= 3 and int(significant or 0) <= 255
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses found from their at signs, so that long words cost no more than short ones."""
     done = 0
@@ -62,7 +70,7 @@ def base_spans(text: str) -> list[Span]:
     if not SIGN.search(text):
         return []
     found = [(start, 0, end) for start, end in emails(text)]
-    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(is_byte(part) for part in m[0].split("."))]
     for match in CARD.finditer(text):
         number = digits(match[0])
         if 12 <= len(number) <= 19 and passes_luhn(number):
@@ -99,11 +107,16 @@ def field_of(text: str, base: list[Span]) -> Field:
     """
     spans = [match.span() for match in TOKEN.finditer(text)]
     labels, looks = np.zeros(len(spans), int), np.zeros((len(spans), FEATURES))
-    links, same, waiting = [], {}, sorted(base)
+    links, same = [], {}
+    ahead, near = iter([*base, (len(text), 0, 0)]), []
+    upcoming = next(ahead)
     for at, (start, end) in enumerate(spans):
         looks[at, features(text, start, end)] = 1
-        waiting = [span for span in waiting if span[2] > start]
-        labels[at] = next((kind + 1 for begin, kind, _ in waiting if begin < end), 0)
+        while upcoming[0] < end:
+            near.append(upcoming)
+            upcoming = next(ahead)
+        near = [span for span in near if span[2] > start]
+        labels[at] = near[0][1] + 1 if near else 0
         key = text[start:end].lower() if "@" in text[start:end] else digits(text[start:end])
         if at:
             links.append((at - 1, at))
@@ -168,9 +181,13 @@ def fit(fields: list[Field], steps: int = 200, rate: float = 2.0) -> TokenModel:
     return TokenModel(weights, np.log(shares / (shares.sum(axis=2, keepdims=True) * shares.sum(axis=1, keepdims=True))))
 
 
-def train(documents: DataFrame, most_rows: int = 2000) -> TokenModel:
-    """Fit the field to about ``most_rows`` documents with digits or at signs, drawn by a hash of their text."""
-    signs = documents.where(F.col("text").rlike("[0-9@]")).select("text")
+def train(documents: DataFrame, most_rows: int = 2000, most_chars: int = 50_000) -> TokenModel:
+    """Fit the field to about ``most_rows`` documents with digits or at signs, drawn by a hash of their text.
+
+    Texts of more than ``most_chars`` characters are no examples, so the
+    examples fit into memory.
+    """
+    signs = documents.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= most_chars)).select("text")
     share = most_rows / max(signs.count(), 1)
     drawn = signs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).limit(2 * most_rows)
     return fit([field_of(text, base_spans(text)) for text in sorted(row[0] for row in drawn.collect())])
@@ -204,7 +221,7 @@ def personal_data(documents: DataFrame, model: TokenModel) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             base = [base_spans(text) for text in texts]
             spans = [written(own + added_spans(text, own, model)) for text, own in zip(texts, base, strict=True)]
