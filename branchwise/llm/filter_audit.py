@@ -13,6 +13,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchwise.functions.joins import spread_join
+
 WORD_GAP = r"[\x20\x09-\x0D]+"
 #: The filter that fails documents whose text an earlier one has; it needs the whole table.
 REPEATED = "E"
@@ -43,7 +45,7 @@ def repeated_ids(documents: DataFrame) -> DataFrame:
     hashed = texts.withColumn("hash", F.xxhash64("text"))
     counts = hashed.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")).where("rows > 1")
     shares = F.ceil(F.col("rows") / SHARE_ROWS).cast("int")
-    shared = hashed.join(counts.select("hash", "first_id", shares.alias("shares")), "hash")
+    shared = spread_join(hashed, counts.select("hash", "first_id", shares.alias("shares")), ["hash"], "doc_id")
     firsts = shared.groupBy("hash", "text").agg(F.min("doc_id").alias("earlier_id"), F.max("shares").alias("shares"))
     earlier = firsts.select("hash", "text", "earlier_id", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     later = shared.where("doc_id > first_id").withColumn("share", F.pmod(F.hash("doc_id"), F.col("shares")))
