@@ -1,9 +1,9 @@
 """Exact duplicates among new documents and a history of known ones.
 
-The history's distinct text digests are spread over shards, and each shard
-gets a minimal perfect hash: every known digest has a slot of its own and no
-slot is empty.  A slot holds the full digest and the document that stays for
-it.  A new digest is a repeat only if all 32 bytes equal those in its slot;
+The digests of both tables are spread over shards, as many as their rows need.
+The history's distinct text digests in each shard get a minimal perfect hash:
+every known digest has a slot of its own and no slot is empty.  A slot holds the
+full digest and the document that stays for it.  A new digest is a repeat only if all 32 bytes equal those in its slot;
 the others form groups of their own.
 """
 
@@ -139,9 +139,8 @@ def exact_duplicates(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     digests = stored(text_digests(history).withColumn("known", F.lit(True)).union(
         text_digests(arrivals).withColumn("known", F.lit(False))), "digests")
-    known = stored(digest_groups(digests.where("known")), "history")
-    shards = max(1, math.ceil(known.count() / SHARD_DIGESTS))
-    index = digest_index(known, shards)
+    shards = max(1, math.ceil(digests.count() / SHARD_DIGESTS))
+    index = digest_index(digest_groups(digests.where("known")), shards)
     verdicts = looked_up(digest_groups(digests.where("not known")), index, shards)
     return digests.join(verdicts, "digest").select(
         "doc_id",
