@@ -67,7 +67,29 @@ NOTICES = [
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("GPL-2.0", "GNU General Public License, Version 2"),
+    ("GPL-3.0", "GNU General Public License, Version 3"),
+    ("LGPL-2.1", "GNU Lesser General Public License, Version 2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License, Version 3"),
+    ("AGPL-3.0", "GNU Affero General Public License, Version 3"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("EPL-2.0", "Eclipse Public License, Version 2.0"),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
 ]
+#: Licenses known by their identifier in a line such as ``SPDX-License-Identifier: MIT``.
+IDENTIFIERS = """
+    0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0
+    CC-BY-SA-4.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later ISC
+    LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later MIT MPL-2.0 Unlicense Zlib
+""".split()
 #: Words that tell licenses apart, besides numbers.
 NAMES = frozenset(
     "mit bsd isc apache gnu lesser library affero mozilla eclipse cc nc sa nd creative noncommercial sharealike noderivatives".split()
@@ -115,6 +137,11 @@ class Wording:
         return (start, end, len(matched)) if naming(words[start:end]) == self.names else None
 
 
+def wordings_of(wordings: list[tuple[str, str]] = NOTICES, coverage: float = 0.8) -> list[Wording]:
+    """The given wordings, and the identifier lines, of which every word must be there."""
+    return [Wording(*row, coverage) for row in wordings] + [Wording(name, f"SPDX-License-Identifier: {name}", 1) for name in IDENTIFIERS]
+
+
 def notices(text: str, wordings: list[Wording]) -> list[tuple[str, int, int, float]]:
     """License, start, end (in characters) and coverage of the notices in a text; of overlapping ones the longest."""
     spans = [(match.start(), match.end(), match[0].lower()) for match in WORD.finditer(text)]
@@ -131,10 +158,11 @@ def license_notices(documents: DataFrame, wordings: list[tuple[str, str]] = NOTI
     """Every license notice in every document: doc_id, license, start, end and coverage.
 
     A text without any of the words of which each notice must have one is
-    skipped before it is aligned.  Missing and blank texts have no notices,
-    repeated rows give repeated results, and other columns are ignored.
+    skipped before it is aligned.  Missing and blank texts and empty tables
+    have no notices, repeated rows give repeated results, and other columns are
+    ignored.
     """
-    known = [Wording(license_id, text, coverage) for license_id, text in wordings]
+    known = wordings_of(wordings, coverage)
     telling = "|".join(sorted({word for wording in known for word in wording.places}))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,5 +175,5 @@ def license_notices(documents: DataFrame, wordings: list[tuple[str, str]] = NOTI
             kinds = zip(("doc_id", "license", "start", "end", "coverage"), (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.float64()), strict=True)
             yield pa.RecordBatch.from_pylist(rows, pa.schema(list(kinds)))
 
-    likely = documents.where(F.col("text").rlike(rf"(?iu)\b(?:{telling})\b"))
+    likely = documents.where(F.col("text").rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{telling})(?![\p{{L}}\p{{N}}])"))
     return likely.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, FOUND)
