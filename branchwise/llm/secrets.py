@@ -23,6 +23,9 @@ WORD = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 ORDINARY = r"[A-Za-z_]{8,}"
 SHORTEST_VALUE = 6
 BASE_KINDS = ("assign", "access", "hex")
+#: A text is searched in pieces of about 4096 characters.  They end before a character that no secret
+#: holds, or before a space that does not belong to the gap around the sign of an assignment.
+PIECE = r"""(?s).{4096,}?(?=[^A-Za-z0-9+/_.=:"'\x20-]|(?<![:=\x20])\x20(?![:=\x20])|\z)|.+"""
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 #: The characters of a word lie between these codes, and the models hold a value for each pair.
@@ -55,6 +58,18 @@ def matches(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), walked["spans"]).otherwise(nothing)
 
 
+def pieces(text: Column) -> Column:
+    """A text's pieces with their places, so that time grows with the length of a text and not with its square."""
+    found = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    starts = F.aggregate(found, F.array(F.lit(0)), lambda at, piece: F.concat(at, F.array(F.element_at(at, -1) + F.length(piece))))
+    return F.zip_with(found, starts, lambda piece, at: F.struct(F.coalesce(piece, F.lit("")).alias("text"), at.alias("at")))
+
+
+def moved(spans: Column, by: Column) -> Column:
+    """The spans further on in the text."""
+    return F.transform(spans, lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))
+
+
 def pairs(word: Column) -> Column:
     """The number of each pair of neighbouring characters, counted from 1."""
     codes = F.transform(F.split(word, ""), lambda c: F.ascii(c) - LOWEST)
@@ -118,16 +133,24 @@ def secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     and the ``random`` words outside them.  Places are code points, the end is
     exclusive, and spans are ordered by start.
 
-    A missing or empty text has no spans.  Repeated rows get equal results and
+    A missing or empty text has no spans and an empty table no rows.  Repeated rows get equal results and
     other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    found = documents.select("doc_id", base_spans(text).alias("base"), matches(text, WORD, "random").alias("words"))
 
-    def stands_out(word: Column) -> Column:
-        apart = ~F.exists("base", lambda span: (span["start"] < word["end"]) & (word["start"] < span["end"]))
-        return apart & word["value"].rlike("[A-Za-z]") & (randomness(word["value"], ratios) >= LEAST_RATIO)
+    def searched(piece: Column) -> Column:
+        words = matches(piece["text"], WORD, "random")
+        return F.struct(piece["at"].alias("at"), base_spans(piece["text"]).alias("base"), words.alias("words"))
+
+    def all_spans(piece: Column) -> Column:
+        def stands_out(word: Column) -> Column:
+            apart = ~F.exists(piece["base"], lambda span: (span["start"] < word["end"]) & (word["start"] < span["end"]))
+            return apart & word["value"].rlike("[A-Za-z]") & (randomness(word["value"], ratios) >= LEAST_RATIO)
+
+        return moved(F.array_sort(F.concat(piece["base"], F.filter(piece["words"], stands_out))), piece["at"])
 
-    spans = F.array_sort(F.concat("base", F.filter("words", stands_out)))
-    counts = [F.size(F.filter("base.kind", lambda found: found == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(spans).alias("spans"))
+    found = documents.select("doc_id", F.transform(pieces(text), searched).alias("pieces"))
+    spans = found.select("doc_id", F.flatten(F.transform("pieces", all_spans)).alias("spans"))
+    base = F.filter("spans", lambda span: span["kind"] != "random")
+    counts = [F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return spans.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
