@@ -73,12 +73,15 @@ class ToxicityModel:
 
     def score(self, text: bytes) -> float:
         """The probability that the most toxic passage of a text is toxic."""
-        highest = -np.inf
+        highest, words = -np.inf, np.empty(0)
         for _, piece in pieces(text):
             buckets, owners, counts = word_grams(piece)
-            if len(counts):
-                words = np.bincount(owners, self.weights[buckets], len(counts)) / np.maximum(counts, 1)
+            own = np.bincount(owners, self.weights[buckets], len(counts)) / np.maximum(counts, 1)
+            words = np.concatenate([words[1 - PASSAGE_WORDS :], own])
+            if len(words) >= PASSAGE_WORDS:
                 highest = max(highest, passage_means(words).max())
+        if highest == -np.inf and len(words):
+            highest = words.mean()
         return float(1 / (1 + np.exp(-np.clip(self.offset + (0 if highest == -np.inf else highest), -30, 30))))
 
 
@@ -86,11 +89,14 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 14, rate: float =
     """Train embeddings and softmax by AdaGrad on one passage of each text per epoch.
 
     The first epochs draw the passages, later ones take the currently most
-    toxic passage of each text, which is what a text is judged by.
+    toxic passage of each text, which is what a text is judged by.  Without a
+    text that has words, every text scores one half.
     """
     random = np.random.default_rng(seed)
     known = [(word_grams(text), label) for text, label in zip(texts, labels.tolist(), strict=True)]
     known = [(grams, label) for grams, label in known if len(grams[2])]
+    if not known:
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS), 0.0)
     embeddings = random.normal(0, 0.1, (1 << BUCKET_BITS, WIDTH)).astype(np.float32)
     direction, offset = random.normal(0, 0.1, WIDTH), 0.0
     squares, direction_squares, offset_squares = np.full(1 << BUCKET_BITS, 1e-6), np.full(WIDTH, 1e-6), 1e-6
