@@ -3,8 +3,8 @@
 A text is a vector of hashed character n-grams with TF-IDF weights, scaled to
 length one.  Each language has several centroids, found by clustering its
 training texts, and a text takes the language of the centroid with the highest
-cosine.  A text that is much further from every centroid than the training
-texts are is rejected.
+cosine.  A text that is much further from every centroid than training texts of
+like length are is rejected.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ DIMENSION_BITS = 12
 #: Characters counted at once, which bounds the memory that a long text needs.
 PIECE_CHARS = 1 << 18
 CENTROIDS = 4
-#: Share of the lowest cosine among training texts that a text must reach to be accepted.
-LEAST_SHARE = 0.5
+#: A text must reach this share of a low quantile of the cosines of the training texts nearest in length.
+LEAST_SHARE, LOW_QUANTILE, LIKE_TEXTS = 0.4, 0.05, 40
+#: Lengths are told apart by the powers of two in their number of different n-grams.
+LENGTHS = DIMENSION_BITS + 1
 UNKNOWN = "und"
 
 
@@ -76,12 +78,12 @@ def clustered(vectors: np.ndarray, count: int, steps: int = 10) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, the n-grams' weights and the lowest cosine that is accepted."""
+    """Centroids with their languages, the n-grams' weights and the lowest cosine accepted for each length."""
 
     weights: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    floor: float
+    floors: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return unit(np.log1p(counts, dtype=np.float32) * self.weights)
@@ -97,7 +99,8 @@ class LanguageModel:
             cosines = self.centroids @ self.vectors(counts[None])[0]
             best = int(cosines.argmax())
             score = min(1.0, max(0.0, float(cosines[best])))
-            results.append((self.languages[best], score, score >= self.floor))
+            accepted = score >= self.floors[int(np.log2(np.count_nonzero(counts)))]
+            results.append((self.languages[best], score, bool(accepted)))
         return results
 
 
@@ -123,15 +126,17 @@ def train(examples: DataFrame, most_rows: int = 1600) -> LanguageModel:
     found = [(lang, np.frombuffer(c, np.float32)) for lang, c in drawn.mapInArrow(counted, "lang string, counts binary").collect()]
     found = sorted(((lang, c) for lang, c in found if c.any()), key=lambda row: (row[0], row[1].tobytes()))
     if not found:
-        return LanguageModel(np.ones(1 << DIMENSION_BITS), np.empty((0, 1 << DIMENSION_BITS)), [], 0.0)
+        return LanguageModel(np.ones(1 << DIMENSION_BITS), np.empty((0, 1 << DIMENSION_BITS)), [], np.zeros(LENGTHS))
     counts = np.array([c for _, c in found])
-    model = LanguageModel(np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1, np.empty(0), [], 0.0)
+    model = LanguageModel(np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1, np.empty(0), [], np.zeros(LENGTHS))
     vectors = model.vectors(counts)
     labels = np.array([lang for lang, _ in found])
     centroids = {lang: clustered(vectors[labels == lang], CENTROIDS) for lang in np.unique(labels).tolist()}
     model.centroids = np.vstack(list(centroids.values())).astype(np.float32)
     model.languages = [lang for lang, own in centroids.items() for _ in own]
-    model.floor = LEAST_SHARE * float((vectors @ model.centroids.T).max(axis=1).min())
+    cosines, lengths = (vectors @ model.centroids.T).max(axis=1), np.log2(np.count_nonzero(counts, axis=1))
+    like = [np.argsort(np.abs(lengths - length - 0.5), kind="stable")[:LIKE_TEXTS] for length in range(LENGTHS)]
+    model.floors = np.array([LEAST_SHARE * np.quantile(cosines[texts], LOW_QUANTILE) for texts in like])
     return model
 
 
