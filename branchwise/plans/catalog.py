@@ -28,6 +28,7 @@ from branchwise.operators import (
     matching,
     purchasing,
     reconciled,
+    replenishment,
     reports,
     restatement,
     stock,
@@ -395,6 +396,10 @@ def supplier_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return suppliers.supplier_lead_time(stored(suppliers.restocks(_exports(spark, source_dir)), "restocks"))
 
 
+def replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return replenishment.replenishment_plan(_exports(spark, source_dir))
+
+
 def commodity_match_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching.commodity_match_suggestions(_exports(spark, source_dir))
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from branchwise.operators import changes, forecasting, reconciled, reports, restatement, stock, summaries, suppliers
+from branchwise.operators import changes, forecasting, reconciled, replenishment, reports, restatement, stock, summaries, suppliers
 from branchwise.operators.matching import commodity_match_suggestions, near_spellings
 from branchwise.plans import stores
 from branchwise.session import new_work_dir
@@ -117,6 +117,22 @@ def test_restocks_answer_the_stock_outs_before_them(spark):
     assert [(row.dealer_no, row.avg_days, row.speed_rank) for row in suppliers.supplier_lead_time(restocked).orderBy("dealer_no").collect()] == [(1, 2.0, 1), (2, 8.5, 2)]
 
 
+def test_orders_cover_recent_sales_from_the_cheapest_listed_dealer(spark):
+    rows = golden_rows()
+    bought = [("2024-09-01", 1, 1, 5, "4.00"), ("2024-10-01", 1, 1, 5, "3.00"), ("2024-10-02", 1, 2, 1, "3.00"), ("2024-10-02", 1, 9, 1, "1.00")]
+    bought += [("2024-12-01", 1, 2, 50, "0.50"), ("2024-10-01", 2, 9, 1, "2.00"), ("2024-10-01", 3, 1, 99, None)]
+    rows["purchases"] = [(t, item, dealer, n, money(price), d(day), None, "North", NIGHT) for t, (day, item, dealer, n, price) in enumerate(bought)]
+    sold = [("2024-10-02", 1, 5), ("2024-10-03", 1, 6), ("2024-10-30", 1, 3), ("2024-10-30", 2, 4), ("2024-10-30", 3, 4), ("2024-12-02", 1, 70)]
+    rows["carts"] = [(n, d(day), None, None, "North", NIGHT) for n, (day, _, _) in enumerate(sold)]
+    rows["cart_lines"] = [(n, item, n, units, money("1.00"), "North", NIGHT) for n, (_, item, units) in enumerate(sold)]
+    found = replenishment.replenishment_plan(exports_of(spark, rows), d("2024-10-30"), 28).orderBy("commodity_no").collect()
+    assert [tuple(row) for row in found] == [
+        # 12 bought and 14 sold; the sale on the first day is older than 28 days.
+        ("North", 1, -2, 9, 9, 1, money("3.00"), money("27.00")),
+        ("North", 2, -3, 4, 4, None, None, None),
+    ]
+
+
 def one_apart(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
