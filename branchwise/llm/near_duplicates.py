@@ -46,7 +46,8 @@ DEPTH = 8
 REACH = 2
 #: A neighbour that agrees in fewer of the DEPTH values is no candidate.
 LEAST_AGREEING = 4
-#: Bits of the outline of a shingle set.
+#: Bits of the short outline of every shingle set, and least bits of its full outline.
+SHORT_BITS = 256
 OUTLINE_BITS = 1024
 
 _random = np.random.default_rng(11)
@@ -67,10 +68,21 @@ def paths(shingles: np.ndarray) -> list[bytes]:
     return [tree.tobytes() for tree in (lowest >> np.uint64(48)).astype(">u2").reshape(TREES, DEPTH)]
 
 
-def outline(shingles: np.ndarray) -> np.ndarray:
+def outline(shingles: np.ndarray, bits: int) -> np.ndarray:
     """Bits that each shingle flips once: two sets differ by at least as many shingles as their outlines by bits."""
-    places = (shingles % np.uint64(OUTLINE_BITS)).astype(np.int64)
-    return np.packbits(np.bincount(places, minlength=OUTLINE_BITS) % 2 == 1).view(np.int64)
+    places = (shingles % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) % 2 == 1).view(np.int64)
+
+
+def full_outline(shingles: np.ndarray) -> bytes:
+    """An outline of at least two bits a shingle, so that it tells large sets apart as well as small ones."""
+    return outline(shingles, max(OUTLINE_BITS, 1 << (2 * len(shingles)).bit_length())).tobytes()
+
+
+def bits_apart(left: bytes, right: bytes) -> int:
+    """By how many bits two full outlines differ; the longer one is folded to the length of the other."""
+    short, long = sorted((np.frombuffer(side, np.uint64) for side in (left, right)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
 
 
 def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +114,7 @@ def rarest(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent:
 
 
 def signatures(documents: DataFrame, percent: int) -> DataFrame:
-    """doc_id, n_shingles, a digest and an outline of the shingle set, its paths and its rarest shingles in order."""
+    """doc_id, n_shingles, a digest and two outlines of the shingle set, its paths and its rarest shingles in order."""
     common = common_shingles(documents)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,16 +125,17 @@ def signatures(documents: DataFrame, percent: int) -> DataFrame:
                     batch.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([outline(s) for s in sets], pa.list_(pa.int64())),
+                    pa.array([full_outline(s) for s in sets], pa.binary()),
+                    pa.array([outline(s, SHORT_BITS) for s in sets], pa.list_(pa.int64())),
                     pa.array([paths(s) if len(s) else None for s in sets], pa.list_(pa.binary())),
                     pa.array([rarest(s, common, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_digest", "outline", "paths", "rarest"],
+                ["doc_id", "n_shingles", "set_digest", "outline", "short_outline", "paths", "rarest"],
             )
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_shingles long, set_digest binary, outline array<long>, paths array<binary>, rarest array<long>"
-    return rows.mapInArrow(signed, schema)
+    outlines = "outline binary, short_outline array<long>"
+    return rows.mapInArrow(signed, f"doc_id long, n_shingles long, set_digest binary, {outlines}, paths array<binary>, rarest array<long>")
 
 
 def neighbours(groups: DataFrame, percent: int) -> DataFrame:
@@ -158,23 +171,26 @@ def neighbours(groups: DataFrame, percent: int) -> DataFrame:
     return dealt.mapInArrow(paired, "a long, b long").distinct()
 
 
-def may_be_near(outline: Column, other: Column, size: Column, other_size: Column, percent: int) -> Column:
-    """Whether two outlines leave it possible that their sets overlap enough."""
-    flips = F.zip_with(outline, other, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    apart = F.aggregate(flips, F.lit(0), lambda total, count: total + count)
-    return apart * (100 + percent) <= (size + other_size) * (100 - percent)
+def plausible(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full outlines do not rule out that their sets overlap enough."""
 
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            ends = (batch.column(f"outline_{end}").to_pylist() for end in "ab")
+            apart = np.array([bits_apart(left, right) for left, right in zip(*ends, strict=True)], np.int64)
+            fits = apart * (100 + percent) <= batch.column("total").to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
 
-def folded(outline: Column) -> Column:
-    """A quarter of the outline's size, for rows that are many; it is an outline as well, of fewer bits."""
-    return F.array(*[outline[at].bitwiseXOR(outline[at + 4]).bitwiseXOR(outline[at + 8]).bitwiseXOR(outline[at + 12]) for at in range(4)])
+    left, right = (groups.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", "outline")]) for end in "ab")
+    total = (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("total")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", total, "outline_a", "outline_b").mapInArrow(near, "a long, b long")
 
 
-def plausible(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose outlines do not rule out that their sets overlap enough."""
-    left, right = (groups.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n_shingles", "outline")]) for end in "ab")
-    near = may_be_near(F.col("outline_a"), F.col("outline_b"), F.col("n_shingles_a"), F.col("n_shingles_b"), percent)
-    return pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
+def may_be_near(outline: Column, other: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether two short outlines leave it possible that their sets overlap enough."""
+    flips = F.zip_with(outline, other, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.aggregate(flips, F.lit(0), lambda total, count: total + count)
+    return apart * (100 + percent) <= (size + other_size) * (100 - percent)
 
 
 def can_overlap(rest: Column, other_rest: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -201,7 +217,7 @@ def across(groups: DataFrame, percent: int) -> DataFrame:
     A shingle that many sets have is dealt out in pairs of blocks, so no task
     gets all of its pairs.
     """
-    outlines = groups.select("doc_id", folded(F.col("outline")).alias("outline"))
+    outlines = groups.select("doc_id", F.col("short_outline").alias("outline"))
     rows = shared_shingles(groups).join(outlines, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     rows = stored(rows, "shared")
     left = rows.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1))).alias("l")
@@ -256,7 +272,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     Other columns are ignored.
     """
     signed = stored(signatures(documents, percent), "signatures")
-    firsts = [F.first(name).alias(name) for name in ("n_shingles", "outline", "paths", "rarest")]
+    firsts = [F.first(name).alias(name) for name in ("n_shingles", "outline", "short_outline", "paths", "rarest")]
     groups = stored(signed.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"), *firsts), "groups")
     sets = groups.where("doc_id is not null")
     tried = stored(plausible(neighbours(sets, percent), sets, percent), "pairs")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+
 from branchwise.llm.components import connected_components
 from branchwise.llm.decontamination import Items, contaminated
 from branchwise.llm.exact_duplicates import exact_duplicates, halves
-from branchwise.llm.near_duplicates import near_duplicates
+from branchwise.llm.near_duplicates import bits_apart, full_outline, near_duplicates, plausible
 from branchwise.llm.passages import repeated_passages
 from branchwise.llm.selection import kept_once
 from tests.llm.helpers import documents, prose
@@ -77,6 +79,18 @@ def test_near_duplicates_are_found_among_many_texts_of_one_template(spark):
     assert found == {i: copies.get(i, i) for i, _ in rows}
 
 
+def test_outlines_tell_large_sets_apart_and_never_overstate(spark):
+    rng = np.random.default_rng(3)
+    for size, other_size, shared in ((5000, 5000, 1000), (5000, 5000, 4900), (9000, 700, 600), (40, 30, 30), (1, 1, 0)):
+        values = np.unique(rng.integers(0, 1 << 63, size + other_size, dtype=np.uint64))
+        one, other = values[:size], values[size - shared : size - shared + other_size]
+        assert bits_apart(full_outline(one), full_outline(other)) <= len(np.setxor1d(one, other))
+    sets = [values := rng.integers(0, 1 << 63, 9000, dtype=np.uint64), np.append(values[:8900], values[:100] + np.uint64(1)), values[::-1] // np.uint64(3)]
+    table = spark.createDataFrame([(i, 9000, full_outline(s)) for i, s in enumerate(sets)], "doc_id long, n_shingles long, outline binary")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert plausible(pairs, table, 85).collect() == [(0, 1)]
+
+
 def test_copies_are_linked_through_one_that_is_close_to_all(spark):
     rows = []
     for family in range(60):
