@@ -33,10 +33,10 @@ from branchwise.llm.words import run_hashes, texts_of, word_hashes
 from branchwise.session import stored
 
 SHINGLE_WORDS = 5
-#: Documents whose shingles are counted to learn which are common, and how many of those are remembered.
-#: Both only decide how many candidates there are, never which links are found.
-COUNTED_DOCUMENTS = 5000
-MOST_COMMON = 200_000
+#: Counters that the shingles of all documents share, and the parts in which tasks add them up.
+#: They only decide how many candidates there are, never which links are found.
+COUNTERS = 1 << 18
+COUNTER_PARTS = 16
 #: Documents with the same shingle are compared in blocks of about this many.
 BLOCK_ROWS = 2000
 
@@ -85,37 +85,48 @@ def bits_apart(left: bytes, right: bytes) -> int:
     return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
 
 
-def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several of a sample of documents have, ascending, and in how many."""
+def counter_of(shingles: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def shingle_counts(documents: DataFrame) -> np.ndarray:
+    """How many shingles of all documents fall on each counter; those of a common shingle stand out."""
+    size = COUNTERS // COUNTER_PARTS
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for text in texts_of(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text).view(np.int64))], ["shingle"])
+                np.add.at(totals, counter_of(shingle_set(text)), 1)
+        parts = [part.tobytes() for part in totals.reshape(COUNTER_PARTS, size)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def added(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for counts in batch.column("counts").to_pylist():
+                total += np.frombuffer(counts, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
-    share = COUNTED_DOCUMENTS / max(documents.count(), 1)
-    drawn = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select("text")
-    counts = drawn.mapInArrow(listed, "shingle long").groupBy("shingle").count().where("count > 1")
-    rows = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toArrow()
-    shingles, numbers = rows["shingle"].to_numpy().view(np.uint64), rows["count"].to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], numbers[order]
+    schema = "part int, counts binary"
+    sums = documents.select("text").mapInArrow(counted, schema).groupBy("part").applyInArrow(added, schema)
+    found = np.zeros((COUNTER_PARTS, size), np.int64)
+    for part, counts in sums.collect():
+        found[part] = np.frombuffer(counts, np.int64)
+    return found.reshape(-1)
 
 
-def rarest(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """The first shingles of a set, rare ones first: any set that overlaps by ``percent`` has one of them."""
-    known, numbers = common
-    counts = np.zeros(len(shingles), np.int64)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        counts = np.where(known[at] == shingles, numbers[at], 0)
     least_shared = -(-percent * len(shingles) // 100)
-    return shingles[np.argsort(counts, kind="stable")[: len(shingles) - least_shared + 1]]
+    order = np.argsort(counts[counter_of(shingles)], kind="stable")
+    return shingles[order[: len(shingles) - least_shared + 1]]
 
 
 def signatures(documents: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, a digest and two outlines of the shingle set, its paths and its rarest shingles in order."""
-    common = common_shingles(documents)
+    counts = shingle_counts(documents)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -128,7 +139,7 @@ def signatures(documents: DataFrame, percent: int) -> DataFrame:
                     pa.array([full_outline(s) for s in sets], pa.binary()),
                     pa.array([outline(s, SHORT_BITS) for s in sets], pa.list_(pa.int64())),
                     pa.array([paths(s) if len(s) else None for s in sets], pa.list_(pa.binary())),
-                    pa.array([rarest(s, common, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([rarest(s, counts, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ],
                 ["doc_id", "n_shingles", "set_digest", "outline", "short_outline", "paths", "rarest"],
             )

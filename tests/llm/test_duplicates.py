@@ -10,7 +10,7 @@ import numpy as np
 from branchwise.llm.components import connected_components
 from branchwise.llm.decontamination import Items, contaminated
 from branchwise.llm.exact_duplicates import exact_duplicates, halves
-from branchwise.llm.near_duplicates import bits_apart, full_outline, near_duplicates, plausible
+from branchwise.llm.near_duplicates import bits_apart, counter_of, full_outline, near_duplicates, plausible, shingle_counts, shingle_set
 from branchwise.llm.passages import repeated_passages
 from branchwise.llm.selection import kept_once
 from tests.llm.helpers import documents, prose
@@ -91,6 +91,13 @@ def test_outlines_tell_large_sets_apart_and_never_overstate(spark):
     assert plausible(pairs, table, 85).collect() == [(0, 1)]
 
 
+def test_shingles_of_all_documents_are_counted(spark):
+    texts = [None, *(f"{prose(i % 7, 6)} {prose(i, 2)}" for i in range(6000))]
+    counts = shingle_counts(documents(spark, [*enumerate(texts)]))
+    sets = [shingle_set((text or "").encode()) for text in texts]
+    assert (counts == np.bincount(counter_of(np.concatenate(sets)), minlength=len(counts))).all()
+
+
 def test_copies_are_linked_through_one_that_is_close_to_all(spark):
     rows = []
     for family in range(60):
