@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwise import config
@@ -34,15 +34,19 @@ def primary_key_check(exports: Exports) -> DataFrame:
     for table in EXPORT_TABLES:
         number = NUMBER_COLUMN[table]
         content = [c for c in SCHEMAS[table].fieldNames() if c != "exported_at"]
-        grouped = (
+        # Counting distinct values copies every row per count, so the keys that occur once are dropped before.
+        repeated = (
             exports.raw(table)
-            .groupBy("branch", number)
+            .withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("branch", number)))
+            .where(F.col("_rows") >= 2)
+        )
+        grouped = (
+            repeated.groupBy("branch", number)
             .agg(
                 F.count(F.lit(1)).alias("rows"),
                 F.count_distinct("exported_at").alias("exports"),
                 F.count_distinct(F.struct(*content)).alias("versions"),
             )
-            .where(F.col("rows") >= 2)
         )
         checks.append(
             grouped.select(

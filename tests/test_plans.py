@@ -40,3 +40,14 @@ def test_column_pruning_reaches_the_scan(spark, small_dir):
     purchase_scans = [line for line in plan.splitlines() if "FileScan" in line and "purchases.parquet" in line]
     assert purchase_scans
     assert all("unit_price" not in line.split("ReadSchema:")[1] for line in purchase_scans)
+
+
+def scans(plan: str, table: str) -> int:
+    return sum("FileScan" in line and f"{table}.parquet" in line for line in plan.splitlines())
+
+
+def test_only_repeated_keys_are_copied_per_distinct_count(spark, small_dir):
+    plan = physical_plan(catalog.primary_key_check(spark, small_dir))
+    copied = plan.split("Expand")[1:]
+    assert copied
+    assert all("Window" in block.split("FileScan")[0] for block in copied)
