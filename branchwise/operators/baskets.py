@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from branchwise import config
 from branchwise.functions.calendar import month_start
 from branchwise.operators.extract import lines_in_range
+from branchwise.session import stored
 from branchwise.sources.exports import Exports
 
 
@@ -47,17 +48,22 @@ def frequent_item_pairs(
     min_carts: int = 2,
 ) -> DataFrame:
     """Commodity pairs bought together, with support, confidence and lift, per branch."""
-    baskets = (
+    # One row per cart, stored once: baskets are counted without comparing
+    # cart numbers, and a task holds the items of a few carts at a time.
+    carts = stored(
         lines_in_range(exports, start, end)
         .where(F.col("commodity_no").isNotNull())
-        .select("branch", "cart_no", "commodity_no")
-        .distinct()
+        .groupBy("branch", "cart_no")
+        .agg(F.collect_set("commodity_no").alias("items")),
+        "baskets",
     )
-    n_baskets = baskets.groupBy("branch").agg(F.count_distinct("cart_no").alias("n"))
+    baskets = carts.select("branch", "cart_no", F.explode("items").alias("commodity_no"))
+    n_baskets = carts.groupBy("branch").agg(F.count(F.lit(1)).alias("n"))
     items = baskets.groupBy("branch", "commodity_no").agg(F.count(F.lit(1)).alias("n_item"))
     needed = F.greatest(F.lit(min_carts), F.ceil(F.col("n") * F.lit(min_support - 1e-12)))
     frequent = items.join(n_baskets, "branch").where(F.col("n_item") >= needed).select("branch", "commodity_no", "n_item")
-    kept = baskets.join(frequent.select("branch", "commodity_no"), ["branch", "commodity_no"])
+    # Bounded as said above; a join by commodity would send a best-seller's baskets to one task.
+    kept = baskets.join(F.broadcast(frequent.select("branch", "commodity_no")), ["branch", "commodity_no"])
     left = kept.select("branch", "cart_no", F.col("commodity_no").alias("item_a"))
     right = kept.select("branch", "cart_no", F.col("commodity_no").alias("item_b"))
     pairs = (

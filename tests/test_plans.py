@@ -51,3 +51,7 @@ def test_only_repeated_keys_are_copied_per_distinct_count(spark, small_dir):
     copied = plan.split("Expand")[1:]
     assert copied
     assert all("Window" in block.split("FileScan")[0] for block in copied)
+
+
+def test_item_pairs_read_the_lines_once(spark, small_dir):
+    assert scans(physical_plan(catalog.frequent_item_pairs(spark, small_dir)), "cart_lines") == 0
