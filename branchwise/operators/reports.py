@@ -214,13 +214,12 @@ def monthly_branch_kpis(lines: DataFrame) -> DataFrame:
 
 def year_over_year_growth(lines: DataFrame) -> DataFrame:
     """Monthly net revenue against the same month a year earlier."""
-    monthly = monthly_net(lines)
-    prior = monthly.select(
-        "branch",
-        F.add_months("month", 12).alias("month"),
-        F.col("net_revenue").alias("prior_net_revenue"),
+    # The window reaches back within the monthly rows, so the lines are read and costed once.
+    year_before = Window.partitionBy("branch").orderBy(month_index("month", config.LOAD_START)).rangeBetween(-12, -12)
+    compared = monthly_net(lines).select(
+        "*", F.first("net_revenue").over(year_before).alias("prior_net_revenue"), F.count("month").over(year_before).alias("_earlier")
     )
-    return monthly.join(prior, ["branch", "month"]).select(
+    return compared.where("_earlier > 0").select(
         "branch",
         "month",
         "net_revenue",

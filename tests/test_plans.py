@@ -55,3 +55,8 @@ def test_only_repeated_keys_are_copied_per_distinct_count(spark, small_dir):
 
 def test_item_pairs_read_the_lines_once(spark, small_dir):
     assert scans(physical_plan(catalog.frequent_item_pairs(spark, small_dir)), "cart_lines") == 0
+
+
+def test_year_over_year_growth_reads_the_lines_once(spark, small_dir):
+    once = scans(physical_plan(catalog.fact_sales_reconciled(spark, small_dir)), "cart_lines")
+    assert scans(physical_plan(catalog.year_over_year_growth(spark, small_dir)), "cart_lines") <= once
