@@ -19,7 +19,7 @@ from branchwise.functions.calendar import iso_weekday, iso_year, month_index, mo
 from branchwise.functions.money import margin
 from branchwise.functions.names import name_key
 from branchwise.functions.scans import running_total
-from branchwise.session import checkpointed
+from branchwise.session import stored
 
 TOTAL = T.DecimalType(28, 2)
 
@@ -362,13 +362,13 @@ def commodity_abc_classification(lines: DataFrame) -> DataFrame:
         .agg(_net())
     )
     ranking = [F.col("net_revenue").desc_nulls_last(), F.col("commodity_no")]
-    # Each row's range partition is its block; the assignment is stored once
-    # (a reliable checkpoint) so every use of it sees the same blocks.
-    ranged = checkpointed(
-        per_item.repartitionByRange(F.col("branch"), *ranking).withColumn("_range", F.spark_partition_id())
+    # Each row's range partition is its block; the assignment is stored once,
+    # so every use of it sees the same blocks and the lines are summed once.
+    ranged = stored(
+        per_item.repartitionByRange(F.col("branch"), *ranking).withColumn("_range", F.spark_partition_id()), "ranking"
     )
     scanned = running_total(ranged, ["branch"], F.col("_range"), ranking, F.col("net_revenue"), "_through")
-    totals = per_item.groupBy("branch").agg(F.sum("net_revenue").alias("_total"))
+    totals = ranged.groupBy("branch").agg(F.sum("net_revenue").alias("_total"))
     with_totals = scanned.join(totals, "branch").withColumn(
         "_before", F.col("_through") - F.coalesce(F.col("net_revenue"), F.lit(0))
     )

@@ -60,3 +60,7 @@ def test_item_pairs_read_the_lines_once(spark, small_dir):
 def test_year_over_year_growth_reads_the_lines_once(spark, small_dir):
     once = scans(physical_plan(catalog.fact_sales_reconciled(spark, small_dir)), "cart_lines")
     assert scans(physical_plan(catalog.year_over_year_growth(spark, small_dir)), "cart_lines") <= once
+
+
+def test_classes_are_shared_out_from_stored_item_totals(spark, small_dir):
+    assert scans(physical_plan(catalog.commodity_abc_classification(spark, small_dir)), "cart_lines") == 0
