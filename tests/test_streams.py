@@ -96,3 +96,10 @@ def test_a_batch_opens_only_the_buckets_that_it_needs(spark):
     opened = seen.at_places("carts", day.select(F.unix_date("cart_date").cast("long").alias("place")), 3)
     assert opened.count() == 4 and "bucket=2" in opened.select(F.input_file_name()).first()[0]
     assert seen.in_buckets("cart_lines", spark.createDataFrame([(10,), (None,)], "bucket long"), 3).count() == 4
+
+
+def test_rows_that_a_batch_picked_out_are_not_compared_again(spark, exports):
+    carts = exports.current("carts")
+    batch = Exports.from_frames(spark, {"carts": carts, "cart_lines": exports.raw("cart_lines")}, current=["carts"])
+    assert batch.current("carts") is carts
+    assert batch.current("cart_lines") is not batch.raw("cart_lines")
