@@ -310,6 +310,10 @@ def decoded(tokens: DataFrame, model: bytes) -> DataFrame:
     """Add the text of each part (doc_id, part, ids); a document's parts joined in order are its text.
 
     A space-like mark (U+2581) in the original comes back as a space.
+
+    The parts are stored before they are decoded.  Otherwise each task would
+    hold two Python workers at once, one that encodes and one that decodes, and
+    both would come to remember units of text.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,4 +322,4 @@ def decoded(tokens: DataFrame, model: bytes) -> DataFrame:
             texts = own.decode(batch.column("ids"), batch.column("part").to_numpy() == 0)
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
-    return tokens.select("doc_id", "part", "ids").mapInArrow(decode, "doc_id long, part int, ids array<int>, text string")
+    return stored(tokens.select("doc_id", "part", "ids"), "ids").mapInArrow(decode, "doc_id long, part int, ids array<int>, text string")
