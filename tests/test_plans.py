@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from branchwise import config
+from branchwise.operators import extract
 from branchwise.plans import catalog
+from branchwise.sources.exports import Exports
 
 HEAVY = [
     "sales_extract",
@@ -64,3 +67,9 @@ def test_year_over_year_growth_reads_the_lines_once(spark, small_dir):
 
 def test_classes_are_shared_out_from_stored_item_totals(spark, small_dir):
     assert scans(physical_plan(catalog.commodity_abc_classification(spark, small_dir)), "cart_lines") == 0
+
+
+def test_sale_days_shuffle_the_lines_once(spark, small_dir):
+    keys = extract.sale_day_keys(Exports.load(spark, small_dir), config.LOAD_START, config.LOAD_END)
+    # The lines by cart, the carts by number, and the distinct days.
+    assert physical_plan(keys).count("Exchange hashpartitioning") <= 3
