@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.llm.alignment import patience
-from branchwise.llm.words import run_hashes, texts_of, word_hashes
+from branchwise.llm.batches import sliced
+from branchwise.llm.words import STEP, mixed, run_hashes, texts_of, word_hashes
 from branchwise.session import stored
 
 SEED_WORDS = 5
@@ -37,6 +38,12 @@ GAP_COST = 0.1
 LEAST_SHARED = 0.8
 #: A passage in one document and its place in an earlier one, in words.
 SPANS = [(name, pa.int64() if name.endswith("id") else pa.int32()) for name in ("doc_id", "start", "end", "source_id", "source_start", "source_end")]
+#: Bits of a run's hash that are compared within a bucket; runs that agree by chance are told apart when words are aligned.
+RUN_BITS = 48
+#: Runs of words and ties between documents; many of them are packed into each row.
+RUNS = "bucket int, runs binary, ids binary, places binary, words binary"
+TIED = ("ids", "places", "source_ids", "source_places", "words")
+TIES = "part int, " + ", ".join(f"{name} binary" for name in TIED)
 
 
 class HighestBefore:
@@ -89,87 +96,139 @@ def chains(anchors: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     return found
 
 
+def packed(targets: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[list[bytes]]]:
+    """The targets that occur, and for each column the values of each of them in order, as bytes.
+
+    Values are kept as distances from the column's lowest one, in no more bytes than the farthest needs.
+    """
+    order = np.argsort(targets, kind="stable")
+    present, starts = np.unique(targets[order], return_index=True)
+    found = []
+    for values in columns:
+        lowest = values.min().astype("<u8")
+        distances = values[order].astype("<u8") - lowest
+        width = max(1, (int(distances.max()).bit_length() + 7) // 8)
+        low_bytes = np.ascontiguousarray(distances.view(np.uint8).reshape(-1, 8)[:, :width])
+        found.append([bytes([width]) + lowest.tobytes() + part.tobytes() for part in np.split(low_bytes, starts[1:])])
+    return present, found
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The values of all rows of a packed column."""
+    found = []
+    for row in column.to_pylist():
+        low_bytes = np.frombuffer(row, np.uint8, offset=9).reshape(-1, row[0])
+        distances = np.zeros((len(low_bytes), 8), np.uint8)
+        distances[:, : row[0]] = low_bytes
+        found.append(distances.view("<u8").ravel() + np.frombuffer(row, "<u8", 1, 1))
+    return np.concatenate(found).view(np.int64)
+
+
+def packed_table(name: str, targets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """Packed columns with a row for each target, which the column of that name holds."""
+    if not len(targets):
+        return pa.table([pa.array([], pa.int32()), *(pa.array([], pa.binary()) for _ in columns)], [name, *columns])
+    present, found = packed(targets, list(columns.values()))
+    return pa.table([pa.array(present, pa.int32()), *(pa.array(rows, pa.binary()) for rows in found)], [name, *columns])
+
+
+def dealt(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Runs of words with their documents, places and numbers of words, packed and dealt to buckets by their hash."""
+
+    def together(held: list[tuple]) -> list[pa.RecordBatch]:
+        runs, *others = map(np.concatenate, zip(*held, strict=True))
+        columns = dict(zip(("runs", "ids", "places", "words"), (runs >> np.uint64(64 - RUN_BITS), *others), strict=True))
+        return packed_table("bucket", (runs % np.uint64(buckets)).astype(np.int32), columns).to_batches()
+
+    held, count = [], 0
+    for columns in found:
+        held.append(columns)
+        count += len(columns[0])
+        if count >= DEALT_SEEDS:
+            yield from together(held)
+            held, count = [], 0
+    if held:
+        yield from together(held)
+
+
 def dealt_seeds(documents: DataFrame, buckets: int) -> DataFrame:
-    """All seeds with their documents and places, packed into arrays and dealt to buckets by their hash."""
-
-    def packed(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        runs = np.concatenate([own for _, own in found])
-        ids = np.repeat(np.array([doc_id for doc_id, _ in found], np.int64), [len(own) for _, own in found])
-        places = np.concatenate([np.arange(len(own), dtype=np.int32) for _, own in found])
-        bucket = (runs % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        present, starts = np.unique(bucket[order], return_index=True)
-        columns = [[part.tobytes() for part in np.split(values[order], starts[1:])] for values in (runs, ids, places)]
-        return pa.RecordBatch.from_arrays([pa.array(present), *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "seeds", "ids", "places"])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, count = [], 0
-        for batch in batches:
+    """All seeds of the documents that are long enough to hold a passage."""
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in sliced(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch), strict=True):
                 words = word_hashes(text)[0]
-                if len(words) < SHORTEST_PASSAGE * LEAST_SHARED:
-                    continue
-                found.append((doc_id, run_hashes(words, SEED_WORDS)))
-                count += len(words)
-                if count >= DEALT_SEEDS:
-                    yield packed(found)
-                    found, count = [], 0
-        if found:
-            yield packed(found)
+                if len(words) >= SHORTEST_PASSAGE * LEAST_SHARED:
+                    runs = run_hashes(words, SEED_WORDS)
+                    yield runs, np.full(len(runs), doc_id), np.arange(len(runs)), np.full(len(runs), SEED_WORDS, np.int8)
 
-    return documents.select("doc_id", "text").mapInArrow(deal, "bucket int, seeds binary, ids binary, places binary")
+    return documents.select("doc_id", "text").mapInArrow(lambda batches: dealt(seeds(batches), buckets), RUNS)
 
 
-def shared_seeds(documents: DataFrame) -> DataFrame:
-    """Each place of a seed that several documents have: seed, doc_id, place, source_id and source_place.
+def tied(runs: DataFrame, parts: int, sources: bool) -> DataFrame:
+    """Ties of the runs that several documents have to the first of them, packed and dealt to parts by document.
 
-    The source is the seed's first document; its own places are listed as well.
+    The first document's own places are listed as well if ``sources`` is set.
+    Ties that continue each other are joined: each gives a place, the place in
+    the source and the number of words from there on that are equal.
     """
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def compare(table: pa.Table) -> pa.Table:
-        seeds, ids, places = (
-            np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("seeds", np.uint64), ("ids", np.int64), ("places", np.int32))
-        )
-        order = np.argsort(seeds)
-        equal = np.diff(seeds[order]) == 0
+        hashes, ids, places, words = (unpacked(table[name]) for name in ("runs", "ids", "places", "words"))
+        order = np.argsort(hashes)
+        equal = np.diff(hashes[order]) == 0
         order = order[np.append(equal, False) | np.insert(equal, 0, False)]
-        order = order[np.lexsort((places[order], ids[order], seeds[order]))]
-        seeds, ids, places = seeds[order], ids[order], places[order]
-        starts = np.flatnonzero(np.diff(seeds, prepend=~seeds[:1]))
-        counts = np.diff(np.append(starts, len(seeds)))
+        order = order[np.lexsort((places[order], ids[order], hashes[order]))]
+        hashes, ids, places, words = hashes[order], ids[order], places[order], words[order]
+        starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+        counts = np.diff(np.append(starts, len(hashes)))
         first = np.repeat(starts, counts)
-        several = ids[first] != ids[np.repeat(starts + counts - 1, counts)]
-        columns = [seeds.view(np.int64), ids, places, ids[first], places[first]]
-        return pa.table([pa.array(c[several]) for c in columns], ["seed", "doc_id", "place", "source_id", "source_place"])
+        wanted = ids[first] != (ids[np.repeat(starts + counts - 1, counts)] if sources else ids)
+        columns = dict(zip(TIED, (c[wanted] for c in (ids, places, ids[first], places[first], words)), strict=True))
+        return packed_table("part", (mixed(columns["ids"].view(np.uint64)) % np.uint64(parts)).astype(np.int32), columns)
+
+    def join(table: pa.Table) -> pa.Table:
+        ids, places, source_ids, source_places, words = (unpacked(table[name]) for name in TIED)
+        shifts = source_places - places
+        order = np.lexsort((places, shifts, source_ids, ids))
+        ids, places, source_ids, shifts, words = (c[order] for c in (ids, places, source_ids, shifts, words))
+        line = np.cumsum(np.append(False, (np.diff(ids) != 0) | (np.diff(source_ids) != 0) | (np.diff(shifts) != 0))) << 32
+        ends = np.maximum.accumulate(line + places + words)
+        begins = np.flatnonzero(np.append(True, (line + places)[1:] > ends[:-1] - SEED_WORDS + 1))
+        words = (ends - line)[np.append(begins[1:], len(ends)) - 1] - places[begins]
+        columns = dict(zip(TIED, (ids[begins], places[begins], source_ids[begins], (places + shifts)[begins], words), strict=True))
+        return packed_table("part", np.full(len(begins), table["part"][0].as_py()), columns)
 
-    schema = "seed long, doc_id long, place int, source_id long, source_place int"
-    return dealt_seeds(documents, size // BUCKET_BYTES + 1).groupBy("bucket").applyInArrow(compare, schema)
+    return runs.groupBy("bucket").applyInArrow(compare, TIES).groupBy("part").applyInArrow(join, TIES)
 
 
-def longer_runs(shared: DataFrame) -> DataFrame:
-    """Each place of the longer runs that consist of shared seeds only: run, doc_id, place and words.
+def longer_runs(ties: DataFrame, buckets: int) -> DataFrame:
+    """The longer runs that consist of shared seeds only.
 
     A run whose seeds follow each other in one source as well is left out in
     every document that has it: its seeds already tie it to that source.
     """
 
-    def joined(key: tuple, table: pa.Table) -> pa.Table:
-        places, first = np.unique(table["place"].to_numpy(), return_index=True)
-        seeds, sources, source_places = (table[name].to_numpy()[first] for name in ("seed", "source_id", "source_place"))
-        breaks = np.cumsum(np.append(False, (np.diff(sources) != 0) | (np.diff(source_places) != 1)))
-        seeds, found = seeds.view(np.uint64), []
-        for words in LONGER_RUNS:
-            count = words - SEED_WORDS + 1
-            if len(places) >= count:
-                last = slice(count - 1, None)
-                begin = slice(len(places) - count + 1)
-                at = np.flatnonzero((places[last] - places[begin] == count - 1) & (breaks[last] > breaks[begin]))
-                found.append((run_hashes(seeds, count)[at].view(np.int64), places[at], np.full(len(at), words, np.int32)))
-        runs, starts, lengths = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.empty(0, k) for k in (np.int64, np.int32, np.int32))
-        return pa.table([pa.array(runs), pa.repeat(key[0], len(runs)), pa.array(starts), pa.array(lengths)], ["run", "doc_id", "place", "words"])
-
-    return shared.groupBy("doc_id").applyInArrow(joined, "run long, doc_id long, place int, words int")
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                ids, places, source_ids, source_places, words = (unpacked(batch.column(name).slice(at, 1)) for name in TIED)
+                order = np.lexsort((places, ids))
+                counts = words[order] - SEED_WORDS + 1
+                tie = np.repeat(order, counts)
+                step = np.arange(len(tie)) - np.repeat(np.cumsum(counts) - counts, counts)
+                ids, places = ids[tie], places[tie] + step
+                # A seed is known by its first place.
+                seeds = mixed(source_ids[tie].view(np.uint64) * np.uint64(STEP) + (source_places[tie] + step).view(np.uint64))
+                for length in LONGER_RUNS:
+                    count = length - SEED_WORDS + 1
+                    begin = np.arange(len(tie) - count + 1)
+                    last = begin + count - 1
+                    begin = begin[(ids[last] == ids[begin]) & (places[last] - places[begin] == count - 1) & (tie[last] != tie[begin])]
+                    if len(begin):
+                        yield run_hashes(seeds, count)[begin], ids[begin], places[begin], np.full(len(begin), length, np.int8)
+
+    return ties.mapInArrow(lambda batches: dealt(runs(batches), buckets), RUNS)
 
 
 def anchors_of(places: np.ndarray, source_places: np.ndarray, words: np.ndarray) -> list[tuple[int, int]]:
@@ -188,24 +247,30 @@ def anchors_of(places: np.ndarray, source_places: np.ndarray, words: np.ndarray)
 
 
 def chained(ties: DataFrame) -> DataFrame:
-    """Chains long enough for a passage, from ties (doc_id, place, source_id, source_place, words)."""
-
-    def chain(key: tuple, table: pa.Table) -> pa.Table:
-        sources, places, source_places, words = (table[name].to_numpy() for name in ("source_id", "place", "source_place", "words"))
-        order, rows = np.argsort(sources, kind="stable"), []
-        for own in np.split(order, np.flatnonzero(np.diff(sources[order])) + 1):
-            if np.max(places[own] + words[own]) - places[own].min() + 2 * MARGIN < SHORTEST_PASSAGE:
-                continue
+    """Chains long enough for a passage, from packed ties to earlier documents."""
+
+    def chain(table: pa.Table) -> pa.Table:
+        columns = [unpacked(table[name]) for name in TIED]
+        earlier = columns[2] < columns[0]
+        ids, places, source_ids, source_places, words = (c[earlier] for c in columns)
+        order = np.lexsort((places, source_ids, ids))
+        ids, places, source_ids, source_places, words = (c[order] for c in (ids, places, source_ids, source_places, words))
+        starts = np.flatnonzero(np.append(True, (np.diff(ids) != 0) | (np.diff(source_ids) != 0))[: len(ids)])
+        ends = np.append(starts[1:], len(ids))
+        reach = np.maximum.reduceat(places + words, starts) - places[starts] if len(starts) else starts
+        rows = []
+        for start, end in zip(*(c[reach + 2 * MARGIN >= SHORTEST_PASSAGE].tolist() for c in (starts, ends)), strict=True):
+            own = slice(start, end)
             rows += [
-                {"doc_id": key[0].as_py(), "start": max(0, a - MARGIN), "end": b + SEED_WORDS + MARGIN, "source_id": int(sources[own[0]]),
-                 "source_start": max(0, c - MARGIN), "source_end": d + SEED_WORDS + MARGIN}
+                (ids[start], max(0, a - MARGIN), b + SEED_WORDS + MARGIN, source_ids[start], max(0, c - MARGIN), d + SEED_WORDS + MARGIN)
                 for a, b, c, d in chains(anchors_of(places[own], source_places[own], words[own]))
                 if b - a + 2 * MARGIN + SEED_WORDS >= SHORTEST_PASSAGE
             ]
-        return pa.Table.from_pylist(rows, pa.schema(SPANS))
+        found = np.array(rows, np.int64).reshape(-1, len(SPANS))
+        return pa.table([pa.array(values, kind) for values, (_, kind) in zip(found.T, SPANS, strict=True)], pa.schema(SPANS))
 
     schema = "doc_id long, start int, end int, source_id long, source_start int, source_end int"
-    return ties.groupBy("doc_id").applyInArrow(chain, schema)
+    return ties.groupBy("part").applyInArrow(chain, schema)
 
 
 def cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -248,21 +313,20 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     are left out and repeated rows count once; other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    shared = stored(shared_seeds(texts), "seeds")
-    runs = stored(longer_runs(shared), "runs")
-    first = runs.groupBy("run", "words").agg(
-        F.min("doc_id").alias("source_id"), F.min_by("place", F.struct("doc_id", "place")).alias("source_place"), F.max("doc_id").alias("last_id")
-    )
-    longer = runs.join(first.where("source_id < last_id"), ["run", "words"])
-    columns = ["doc_id", "place", "source_id", "source_place", "words"]
-    ties = shared.withColumn("words", F.lit(SEED_WORDS)).select(columns).union(longer.select(columns))
-    found_chains = chained(ties.where("doc_id > source_id"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+    shared = stored(tied(dealt_seeds(texts, buckets), buckets, sources=True), "seeds")
+    longer = tied(longer_runs(shared, buckets), buckets, sources=False)
+    # Packed ties are few bytes but much work, so they are spread by their number of parts.
+    found_chains = chained(shared.union(longer).repartition(buckets, "part"))
     numbered = stored(found_chains.withColumn("number", F.monotonically_increasing_id()), "chains")
     own = numbered.selectExpr("doc_id", "struct(number, false as source, start, end) as span")
     other = numbered.selectExpr("source_id as doc_id", "struct(number, true as source, source_start as start, source_end as end) as span")
     blocks = own.union(other).groupBy("doc_id", F.pmod("span.number", F.lit(64)).alias("block")).agg(F.collect_list("span").alias("spans"))
     words = cut_out(texts, blocks.drop("block"))
-    sides = [words.where(F.col("source") == source).select("number", F.col("words").alias(name)) for source, name in ((False, "own"), (True, "other"))]
+    sides = words.groupBy("number").agg(
+        F.max(F.when(~F.col("source"), F.col("words"))).alias("own"), F.max(F.when(F.col("source"), F.col("words"))).alias("other")
+    )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,4 +344,4 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, pa.schema([*SPANS, ("shared", pa.float64())]))
 
     schema = "doc_id long, start int, end int, source_id long, source_start int, source_end int, shared double"
-    return numbered.join(sides[0], "number").join(sides[1], "number").drop("number").mapInArrow(align, schema).distinct()
+    return numbered.join(sides, "number").drop("number").mapInArrow(align, schema).distinct()

@@ -6,12 +6,13 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from branchwise.llm.components import connected_components
 from branchwise.llm.decontamination import Items, contaminated
 from branchwise.llm.exact_duplicates import exact_duplicates, halves
 from branchwise.llm.near_duplicates import bits_apart, counter_of, full_outline, near_duplicates, plausible, shingle_counts, shingle_set
-from branchwise.llm.passages import repeated_passages
+from branchwise.llm.passages import TIED, dealt_seeds, packed, repeated_passages, tied, unpacked
 from branchwise.llm.selection import kept_once
 from tests.llm.helpers import documents, prose
 
@@ -136,6 +137,22 @@ def test_repeated_passages_are_found_and_clean_texts_are_not(spark):
     assert (passage.start, passage.end, passage.source_start, passage.source_end) == (90, 170, 40, 120)
 
 
+def test_packed_values_are_restored_in_few_bytes():
+    values = np.array([5, -(1 << 62), 1 << 62, 7, 7, 300])
+    for column, width in ((values, 8), (values % 1000, 2), (values * 0 + 1, 1)):
+        present, (rows,) = packed(np.array([2, 0, 2, 0, 2, 9]), [column])
+        assert present.tolist() == [0, 2, 9]
+        assert unpacked(pa.chunked_array([rows])).tolist() == column[[1, 3, 0, 2, 4, 5]].tolist()
+        assert sum(map(len, rows)) == 6 * width + 9 * 3
+
+
+def test_places_that_continue_each_other_are_held_as_one_tie(spark):
+    shared = prose(40, 2000)
+    rows = [(1, f"{prose(41, 30)} {shared}"), (2, f"{shared} {prose(42, 30)}"), (3, prose(43, 500))]
+    ties = tied(dealt_seeds(documents(spark, rows), 3), 1, sources=True).toArrow()
+    assert sorted(zip(*(unpacked(ties[name]).tolist() for name in TIED), strict=True)) == [(1, 30, 1, 30, 2000), (2, 0, 1, 30, 2000)]
+
+
 def test_a_passage_is_found_when_its_parts_occurred_before(spark):
     shared = prose(30, 60).split()
     rows = [(1, shared[:30]), (2, shared[30:]), (3, shared[15:45]), (10, shared), (20, shared)]
