@@ -11,12 +11,14 @@ sentences were moved around is found as well.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchwise.llm.batches import sliced
 from branchwise.llm.words import STEP, STEP_INVERSE, powers, run_hashes, texts_of, word_hashes
 from branchwise.session import stored
 
@@ -161,7 +163,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = 0
 
     def found(items: Items) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in sliced(batches):
                 rows = [
                     {"doc_id": doc_id, "item_id": item_id, "coverage": share, "tiles": tiles}
                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch), strict=True)
@@ -174,7 +176,5 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = 0
         return texts.mapInArrow(search, CONTAMINATED)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    result = documents.sparkSession.createDataFrame([], CONTAMINATED)
-    for items in blocks(benchmark):
-        result = result.union(stored(found(items), "contaminated"))
-    return result
+    results = [stored(found(items), "contaminated") for items in blocks(benchmark)]
+    return reduce(DataFrame.union, results) if results else documents.sparkSession.createDataFrame([], CONTAMINATED)

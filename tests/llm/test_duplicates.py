@@ -184,6 +184,14 @@ def test_benchmark_items_are_found_in_any_order(spark):
     assert contaminated(documents(spark, [(1, "It is TOO  short"), (1, "too, short")]), benchmark).collect() == [(1, 9, 1.0, 1)]
 
 
+def test_benchmark_matches_are_read_from_stored_files_alone(spark, capsys):
+    benchmark = spark.createDataFrame([(7, prose(8, 40))], "item_id long, text string")
+    contaminated(documents(spark, [(1, prose(8, 40))]), benchmark).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan or "FileScan parquet" in plan
+    assert "Union" not in plan and "ExistingRDD" not in plan
+
+
 def greedy_tiles(text: list[str], item: list[str], shortest: int) -> list[int]:
     """Lengths of the tiles found by comparing all pairs of free words, longest first."""
     tiles = []
